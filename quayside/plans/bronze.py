@@ -122,11 +122,34 @@ def read_bronze_quarantine(spark: SparkSession, wh: Warehouse, spec: EntitySpec
     return read_or_empty(spark, wh.bronze_quarantine(spec.name), _quarantine_schema(spec))
 
 
+class IngestHalt(Exception):
+    """Raised when an ingest was asked to stop after a given write."""
+
+
 def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: EntitySpec,
-                  run_id: str, as_of: dt.datetime) -> BronzeOutcome:
-    """Ingest every batch present in ``feed`` (landed rows of one entity)."""
+                  run_id: str, as_of: dt.datetime, halt_after: str | None = None,
+                  batch_ids: DataFrame | None = None,
+                  batch_label: str | None = None) -> BronzeOutcome:
+    """Ingest every batch present in ``feed`` (landed rows of one entity).
+
+    ``batch_ids`` (``partition_date`` text, ``batch_id``) names the batch of each date,
+    e.g. the id of a batch being retried; dates not in it get ``BATCH_<date>``.
+    ``batch_label`` names one batch for all rows (a streamed file is its own batch).
+    ``halt_after="bronze"`` stops right after the bronze append (a staged run or a
+    recovery drill); the next run completes the rest.
+    """
     started = F.lit(as_of).cast("timestamp")
     rows = with_lineage(feed, spec)
+    if batch_ids is not None:
+        # One row per partition date: a bounded broadcast.
+        named = batch_ids.select(F.col("partition_date").alias("_pd"),
+                                 F.col("batch_id").alias("_bid"))
+        rows = (rows.withColumn("_pd", F.date_format(B_INGEST_DATE, "yyyy-MM-dd"))
+                .join(F.broadcast(named), "_pd", "left")
+                .withColumn(B_BATCH_ID, F.coalesce(F.col("_bid"), F.col(B_BATCH_ID)))
+                .drop("_pd", "_bid"))
+    if batch_label is not None:
+        rows = rows.withColumn(B_BATCH_ID, F.lit(batch_label))
     missing = sorted(set(spec.mandatory) - set(rows.columns))
 
     # Schema registry: taken after casts and lineage, before the contract check.
@@ -159,6 +182,8 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
                                "left_semi").select(B_SOURCE_FILE).distinct())
         good = good.join(F.broadcast(known), B_SOURCE_FILE, "left_anti")
     append_evolving(good, bronze_path, [B_BATCH_ID])
+    if halt_after == "bronze":
+        raise IngestHalt("stopped after the bronze write")
 
     bad = labelled.filter(F.col(REASON).isNotNull()).withColumn("quarantined_at", started)
     replace_partitions(bad, wh.bronze_quarantine(spec.name), [B_BATCH_ID])
@@ -186,8 +211,17 @@ def _write_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec,
           .withColumn("ingestion_ts", started))
     known = read_or_empty(spark, path, FILE_METRICS_SCHEMA)
     new = fm.join(known.select("table_name", "source_file"), ["table_name", "source_file"],
-                  "left_anti")
-    append_evolving(new.select(*FILE_METRICS_SCHEMA.names), path)
+                  "left_anti").select(*FILE_METRICS_SCHEMA.names).checkpoint()
+    append_evolving(new, path)
+    batch_path = wh.ledger("bronze_batch_metrics")
+    totals = reports.batch_metrics(
+        read_or_empty(spark, path, FILE_METRICS_SCHEMA).filter(F.col("table_name") == spec.name)
+        .join(new.select("file_date").distinct(), "file_date", "left_semi"))
+    known_batches = read_if_exists(spark, batch_path)
+    if known_batches is not None:
+        totals = totals.join(known_batches.select("table_name", "file_date"),
+                             ["table_name", "file_date"], "left_anti")
+    append_evolving(totals, batch_path)
 
 
 def _record(spark: SparkSession, wh: Warehouse, spec: EntitySpec, checked: DataFrame,
@@ -217,6 +251,37 @@ def _record(spark: SparkSession, wh: Warehouse, spec: EntitySpec, checked: DataF
     return BronzeOutcome(outcome, drift)
 
 
+def recover_file_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame:
+    """Rebuild file metrics missing from the ledger from stored bronze and quarantine rows,
+    under each file's original batch, and append them (and their batch totals).
+
+    Files already in the ledger are neither repeated nor changed. Returns the rows added.
+    """
+    stored = bronze_rows(spark, wh, spec)
+    rebuilt = (reports.file_metrics(stored, spec.name)
+               .join(stored.select(F.col(B_SOURCE_FILE).alias("source_file"),
+                                   F.col(B_BATCH_ID).alias("batch_id"),
+                                   F.col(B_INGESTION_TS).alias("ingestion_ts")).distinct(),
+                     "source_file"))
+    path = wh.ledger("bronze_file_metrics")
+    known = read_or_empty(spark, path, FILE_METRICS_SCHEMA)
+    missing = (rebuilt.join(known.filter(F.col("table_name") == spec.name)
+                            .select("table_name", "source_file"),
+                            ["table_name", "source_file"], "left_anti")
+               .select(*FILE_METRICS_SCHEMA.names).checkpoint())
+    append_evolving(missing, path)
+    batch_path = wh.ledger("bronze_batch_metrics")
+    totals = reports.batch_metrics(
+        read_or_empty(spark, path, FILE_METRICS_SCHEMA).filter(F.col("table_name") == spec.name)
+        .join(missing.select("file_date").distinct(), "file_date", "left_semi"))
+    known_batches = read_if_exists(spark, batch_path)
+    if known_batches is not None:
+        totals = totals.join(known_batches.select("table_name", "file_date"),
+                             ["table_name", "file_date"], "left_anti")
+    append_evolving(totals, batch_path)
+    return missing
+
+
 def bronze_rows(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame:
     """Stored bronze and quarantine rows together, ``quarantine_reason`` NULL for bronze."""
     cols = [*spec.columns, "_source_file", "_ingestion_ts", "_ingest_date", "_batch_id"]
