@@ -129,12 +129,14 @@ class IngestHalt(Exception):
 def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: EntitySpec,
                   run_id: str, as_of: dt.datetime, halt_after: str | None = None,
                   batch_ids: DataFrame | None = None,
-                  batch_label: str | None = None) -> BronzeOutcome:
+                  batch_label: str | None = None,
+                  file_batch_ids: DataFrame | None = None) -> BronzeOutcome:
     """Ingest every batch present in ``feed`` (landed rows of one entity).
 
     ``batch_ids`` (``partition_date`` text, ``batch_id``) names the batch of each date,
     e.g. the id of a batch being retried; dates not in it get ``BATCH_<date>``.
-    ``batch_label`` names one batch for all rows (a streamed file is its own batch).
+    ``batch_label`` names one batch for all rows. ``file_batch_ids`` (``source_file``,
+    ``batch_id``) names the batch of each file instead (a streamed file is its own batch).
     ``halt_after="bronze"`` stops right after the bronze append (a staged run or a
     recovery drill); the next run completes the rest.
     """
@@ -150,6 +152,13 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
                 .drop("_pd", "_bid"))
     if batch_label is not None:
         rows = rows.withColumn(B_BATCH_ID, F.lit(batch_label))
+    if file_batch_ids is not None:
+        # One row per file of a micro-batch: bounded by the files taken per trigger.
+        per_file = file_batch_ids.select(F.col("source_file").alias("_sf"),
+                                         F.col("batch_id").alias("_fbid"))
+        rows = (rows.join(F.broadcast(per_file), F.col(B_SOURCE_FILE) == F.col("_sf"), "left")
+                .withColumn(B_BATCH_ID, F.coalesce(F.col("_fbid"), F.col(B_BATCH_ID)))
+                .drop("_sf", "_fbid"))
     missing = sorted(set(spec.mandatory) - set(rows.columns))
 
     # Schema registry: taken after casts and lineage, before the contract check.

@@ -1,8 +1,12 @@
 """Continuous ingestion: feed files streamed through bronze (and silver) as they arrive.
 
-The file source reads one arriving file per micro-batch (``maxFilesPerTrigger=1``) and
-each micro-batch runs the same jobs as the batch pipeline inside ``foreachBatch``, with the
-file as its own batch. Exactly-once across restarts comes from two layers:
+The file source takes up to ``files_per_trigger`` arriving files per micro-batch and each
+micro-batch runs the same jobs as the batch pipeline inside ``foreachBatch``. Every file
+stays its own batch: it gets its own batch id and a sequence number in arrival order
+(``landed_at``, then path), and the silver job replays the files of one micro-batch in
+that order in a single plan, so the result is the same as one micro-batch per file while
+the fixed cost of a micro-batch is paid once per trigger. Exactly-once across restarts
+comes from two layers:
 
 * the stream checkpoint records which files each micro-batch took, and a restarted query
   replays an unfinished micro-batch with the same files and the same id;
@@ -37,51 +41,72 @@ def feed_schema(spec: EntitySpec) -> T.StructType:
         T.StructField(LANDED_AT, T.TimestampType())])
 
 
-def file_stream(spark: SparkSession, folder: str, spec: EntitySpec) -> DataFrame:
-    """Arriving Parquet feed files, oldest first, one file per micro-batch."""
-    return (spark.readStream.schema(feed_schema(spec)).option("maxFilesPerTrigger", 1)
-            .parquet(folder))
+FILES_PER_TRIGGER = 16
 
 
-def stream_batch_id(spec: EntitySpec, epoch_id: int) -> str:
-    """The batch id of one micro-batch; its zero-padded number orders the batches."""
-    return f"STREAM_{spec.name}_{epoch_id:010d}"
+def file_stream(spark: SparkSession, folder: str, spec: EntitySpec,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Arriving Parquet feed files, oldest first, at most ``files_per_trigger`` per
+    micro-batch."""
+    return (spark.readStream.schema(feed_schema(spec))
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
 
-def _seq(batch_id: str) -> str:
-    return batch_id.rsplit("_", 1)[1]
+def stream_batch_id(spec: EntitySpec, epoch_id: int, file_no: int = 0) -> str:
+    """The batch id of one file of a micro-batch; the zero-padded micro-batch and file
+    numbers order the batches."""
+    return f"STREAM_{spec.name}_{epoch_id:010d}_{file_no:04d}"
+
+
+SEQ_PATTERN = r"(\d{10}_\d{4})$"
+
+
+def file_batches(spark: SparkSession, batch: DataFrame, spec: EntitySpec,
+                 epoch_id: int) -> DataFrame:
+    """``(source_file, batch_id)``: each file of the micro-batch as its own batch, numbered
+    in arrival order. One row per file, bounded by the files taken per trigger."""
+    files = (batch.groupBy(SOURCE_FILE).agg(F.min(LANDED_AT).alias("_t"))
+             .orderBy("_t", SOURCE_FILE).collect())
+    return spark.createDataFrame(
+        [(r[SOURCE_FILE], stream_batch_id(spec, epoch_id, i)) for i, r in enumerate(files)],
+        f"{SOURCE_FILE} string, batch_id string")
 
 
 def run_bronze_stream(spark: SparkSession, folder: str, wh: Warehouse, spec: EntitySpec,
-                      checkpoint: str, run_id: str) -> None:
+                      checkpoint: str, run_id: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Append arriving files of one feed to bronze and quarantine until none is left."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         ingest_bronze(spark, wh, batch, spec, run_id, now,
-                      batch_label=stream_batch_id(spec, epoch_id))
+                      file_batch_ids=file_batches(spark, batch, spec, epoch_id))
 
-    (file_stream(spark, folder, spec).writeStream.foreachBatch(process)
+    (file_stream(spark, folder, spec, files_per_trigger).writeStream.foreachBatch(process)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)
      .start().awaitTermination())
 
 
 def run_order_silver_stream(spark: SparkSession, folder: str, wh: Warehouse,
-                            settings: DataFrame, checkpoint: str, run_id: str) -> None:
+                            settings: DataFrame, checkpoint: str, run_id: str,
+                            files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Arriving order files through bronze into silver, one batch per file, keeping the
     daily order totals of silver up to date."""
     spec = ORDERS
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        bid = stream_batch_id(spec, epoch_id)
-        ingest_bronze(spark, wh, batch, spec, run_id, now, batch_label=bid)
-        rows = (read_bronze(spark, wh, spec).filter(F.col(B_BATCH_ID) == bid)
-                .withColumn("_seq", F.lit(_seq(bid))))
-        before = current_snapshot(spark, wh, spec, excluding=[bid])
+        files = file_batches(spark, batch, spec, epoch_id)
+        ids = [r["batch_id"] for r in files.select("batch_id").collect()]
+        if not ids:
+            return
+        ingest_bronze(spark, wh, batch, spec, run_id, now, file_batch_ids=files)
+        rows = (read_bronze(spark, wh, spec).filter(F.col(B_BATCH_ID).isin(ids))
+                .withColumn("_seq", F.regexp_extract(B_BATCH_ID, SEQ_PATTERN, 1)))
+        before = current_snapshot(spark, wh, spec, excluding=ids)
         SilverRefine(spark, wh, spec, settings, run_id, now).run(rows, seq_col="_seq")
-        update_daily_totals(spark, wh, bid, before)
+        update_daily_totals(spark, wh, ids, epoch_id, before)
 
-    (file_stream(spark, folder, spec).writeStream.foreachBatch(process)
+    (file_stream(spark, folder, spec, files_per_trigger).writeStream.foreachBatch(process)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)
      .start().awaitTermination())
 
@@ -105,15 +130,16 @@ def daily_totals(spark: SparkSession, wh: Warehouse, below: str | None = None
     return versions.filter(F.col("version").cast("long") == int(top)).drop("version")
 
 
-def update_daily_totals(spark: SparkSession, wh: Warehouse, batch_id: str,
-                        before: DataFrame | None) -> None:
-    """Apply one batch's silver changes to the per-date totals: inserted orders add to
-    their date, replaced orders move their count and amount from the old row's date to the
-    new one's. The new version is written under the batch's own number, so a replayed
-    batch rewrites the same version."""
+def update_daily_totals(spark: SparkSession, wh: Warehouse, batch_ids: list[str],
+                        epoch_id: int, before: DataFrame | None) -> None:
+    """Apply one micro-batch's silver changes to the per-date totals: inserted orders add
+    to their date, replaced orders move their count and amount from the old row's date to
+    the new one's. The new version is written under the micro-batch number, so a replayed
+    micro-batch rewrites the same version."""
     stage = f"{wh.root}/stage/{ORDERS.name}/classified"
-    changed = (spark.read.parquet(stage).filter(F.col(B_BATCH_ID) == batch_id)
-               .filter(F.col(OPERATION).isin("INSERT", "UPDATE")).select("order_id"))
+    changed = (spark.read.parquet(stage).filter(F.col(B_BATCH_ID).isin(batch_ids))
+               .filter(F.col(OPERATION).isin("INSERT", "UPDATE"))
+               .select("order_id").distinct())
     after = current_snapshot(spark, wh, ORDERS)
     parts = []
     if after is not None:
@@ -124,7 +150,7 @@ def update_daily_totals(spark: SparkSession, wh: Warehouse, batch_id: str,
         parts.append(before.join(changed, "order_id", "left_semi")
                      .select("order_date", F.lit(-1).alias("n"),
                              (-F.col("amount").cast(MONEY)).alias("amt")))
-    seq = _seq(batch_id)
+    seq = f"{epoch_id:010d}"
     prior = daily_totals(spark, wh, below=seq)
     if prior is not None:
         parts.append(prior.select("order_date", F.col("total_orders").alias("n"),
