@@ -1,5 +1,6 @@
 """Feed-level reports from a tables folder: bronze file and batch metrics, the file
-manifest, pending and missing files, arrival delays, back-dated orders and duplicates."""
+manifest, pending and missing files, arrival delays, back-dated orders, duplicates and the
+bronze contract check per batch."""
 
 from __future__ import annotations
 
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import reports
+from quayside.operators.quality import contract_check, with_lineage
 from quayside.plans import duckdb_sql
 from quayside.plans.replay import bronze_labelled
 from quayside.sources.tables import feed_files, read_feed, read_table
-from quayside.specs import ENTITIES, ORDERS, REASON
+from quayside.specs import B_BATCH_ID, B_INGEST_DATE, ENTITIES, ORDERS, REASON
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -155,3 +157,26 @@ LEFT JOIN (SELECT file_date, count(*) AS repeated_keys FROM (
 
 
 FEED_DUPLICATE_REPORT_SQL = " UNION ALL ".join(_dup_sql(n) for n in ENTITIES)
+
+
+def bronze_contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and batch date, the bronze contract check: rows in the batch, mandatory
+    columns the batch lacks (comma-separated, empty when none) and whether the batch may
+    be written. An empty batch or one missing a mandatory column fails; extra columns
+    pass."""
+    frames = []
+    for name, spec in ENTITIES.items():
+        rows = with_lineage(read_feed(spark, tables_dir, spec), spec)
+        checked = contract_check(rows, spec)
+        dates = rows.groupBy(B_BATCH_ID).agg(F.min(B_INGEST_DATE).alias("file_date"))
+        frames.append(checked.join(dates, B_BATCH_ID).select(
+            F.lit(name).alias("entity"), F.col(B_BATCH_ID).alias("batch_id"), "file_date",
+            "row_count", F.array_join("missing_columns", ",").alias("missing_columns"),
+            "passed"))
+    return _union(frames)
+
+
+BRONZE_CONTRACT_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS entity, 'BATCH_' || strftime(file_date, '%Y-%m-%d') AS batch_id,
+       file_date, count(*) AS row_count, '' AS missing_columns, count(*) > 0 AS passed
+FROM {spec.feed_table} GROUP BY file_date""" for name, spec in ENTITIES.items())
