@@ -117,7 +117,9 @@ def replay(feed: DataFrame, settings: DataFrame, spec: EntitySpec,
     every = labelled_all(feed, spec)
     gate = gate_of(every, settings, spec)
     labelled = every.filter(F.col(BRONZE_REASON).isNull()).drop(BRONZE_REASON)
-    valid = labelled.filter(F.col(REASON).isNull()).drop(REASON)
+    # Hash-partitioning by the key alone satisfies both the deduplication window (by batch
+    # and key) and the merge window (by key), so valid rows are shuffled once, not twice.
+    valid = labelled.filter(F.col(REASON).isNull()).drop(REASON).repartition(*spec.keys)
     winners = latest_per_key(valid, spec)
     # One row per batch: bounded by the number of partition dates, safe to broadcast.
     passing = F.broadcast(gate.filter(F.col("passed")).select(B_BATCH_ID))
