@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 #: Encoded chunks that a worker remembers before it starts over.
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 700_000
 SLICE_CHARS = 1 << 20
 
 
@@ -62,15 +63,28 @@ class PieceEncoder:
         self._alphabet = {c for piece in self._ids for c in piece}
         self._matches = ahocorasick.Automaton()
         for piece in self._ids:
-            self._matches.add_word(piece, len(piece))
+            self._matches.add_word(piece, piece)
         self._matches.make_automaton()
-        # No piece goes on after a blank that follows a letter, nor over a line feed, so the
-        # chunks between can be encoded one by one.
-        apart = not any("\n" in p or re.search("[^ ] ", p) for p in self._ids)
-        self._chunks = re.compile(" *[^ \n]+|\n| +" if apart else "(?s).+").findall
+        self._shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1)
+                                      if piece[:n] in self._ids), "") for piece in self._ids}
+        self._chunks = re.compile(self._chunk_pattern()).findall
         self._remembered: dict[str, tuple[int, ...]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
 
+    def _chunk_pattern(self) -> str:
+        """A pattern that cuts texts only where no piece reaches across.
+
+        That is before a blank, around a line feed, and between a letter and a punctuation
+        mark that no piece has after a letter. Words then recur whatever follows them.
+        """
+        inner = {pair for piece in self._ids for pair in zip(piece, piece[1:])}
+        if any("\n" in pair or pair[1] == " " != pair[0] for pair in inner):
+            return "(?s).+"
+        after_letters = {b for a, b in inner if a.isalpha()}
+        marks = re.escape("".join(sorted(set(string.punctuation) - after_letters)))
+        word = rf" *[^\W\d_]+(?=[{marks}])|" if marks else ""
+        return word + r" *[^ \n]+| +|\n"
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end ids."""
         if not text:
@@ -90,6 +104,9 @@ class PieceEncoder:
         return text[1:] if len(ids) and self._texts[ids[0]][:1] == b" " else text
 
     def _encode_chunk(self, chunk: str) -> Iterator[int]:
+        if self._alphabet.issuperset(chunk):
+            yield from map(self._ids.__getitem__, self._split(chunk))
+            return
         known = ""
         for char in chunk:
             if char in self._alphabet:
@@ -106,30 +123,28 @@ class PieceEncoder:
         The pieces up to a position are the encoding of the text before it, which is unique:
         a position that failed once always fails.
         """
-        if text in self._ids and self._fits("", text):
-            return [text]
-        lengths: list[list[int]] = [[] for _ in text]
-        for last, length in self._matches.iter(text):
-            lengths[last - length + 1].append(length)
-        failed = bytearray(len(text) // 8 + 1)
-        pieces: list[str] = []
-        untried: list[int] = []
-        at, choice = 0, len(lengths[0]) if text else 0
+        longest = [""] * (len(text) + 1)
+        for last, piece in self._matches.iter(text):
+            longest[last + 1 - len(piece)] = piece
+        failed = bytearray(len(text) + 1)
+        pieces, known = [""], self._pairs
+        at, piece = 0, longest[0]
         while at < len(text):
-            before = pieces[-1] if pieces else ""
-            while choice:
-                choice -= 1
-                end = at + lengths[at][choice]
-                if not failed[end >> 3] >> (end & 7) & 1 and self._fits(before, text[at:end]):
-                    pieces.append(text[at:end])
-                    untried.append(choice)
-                    at, choice = end, len(lengths[end]) if end < len(text) else 0
-                    break
+            before = pieces[-1]
+            while piece:
+                end = at + len(piece)
+                if not failed[end]:
+                    fits = known.get((before, piece))
+                    if fits or fits is None and self._fits(before, piece):
+                        pieces.append(piece)
+                        at, piece = end, longest[end]
+                        break
+                piece = self._shorter[piece]
             else:
-                failed[at >> 3] |= 1 << (at & 7)
-                at -= len(pieces.pop())
-                choice = untried.pop()
-        return pieces
+                failed[at] = 1
+                at -= len(before)
+                piece = self._shorter[pieces.pop()]
+        return pieces[1:]
 
     def _fits(self, before: str, piece: str) -> bool:
         pair = before, piece
