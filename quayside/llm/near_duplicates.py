@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.staging import staged
+from quayside.llm.staging import selected, staged
 from quayside.llm.words import mix, shingles_of, text_slices, words_of
 
 SHINGLE_WORDS = 5
@@ -157,8 +157,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
                   .select("bucket", (-F.col("top.doc")).alias("hub")), "hubs")
     tried = staged(members.join(hubs, "bucket").where("doc <> hub")
                    .select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct(), "pairs")
-    texts = staged(docs.join(members.select(F.col("doc").alias("doc_id")).distinct(),
-                             "doc_id", "left_semi"), "texts")
+    texts = staged(selected(docs, members.select(F.col("doc").alias("doc_id")).distinct()), "texts")
     links = staged(_confirmed(tried, texts, threshold, shingle_words), "confirmed")
 
     sets = staged(connected_components(links), "components")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.session import new_work_dir
 
@@ -16,3 +17,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def selected(docs: DataFrame, ids: DataFrame, max_broadcast: int = 4_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among the distinct ``ids``.
+
+    Up to ``max_broadcast`` ids (8 bytes each) are sent to every executor, so that the texts
+    needn't move; more are joined by shuffling both sides.
+    """
+    ids = staged(ids, "ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= max_broadcast else ids, "doc_id", "left_semi")
