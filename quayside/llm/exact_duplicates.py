@@ -134,12 +134,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` with one row per document: the
     largest ``doc_id`` of its group, the group's size, whether the document is the one that
     stays, and the SHA-256 of the normalised text. A null text counts as empty, and empty
-    texts are equal. Other columns of ``docs`` are ignored.
+    texts are equal. Rows without a ``doc_id`` take no part, a repeated row stays repeated, and
+    other columns of ``docs`` are ignored.
 
     Each task first reduces its own rows through an index, so a text that fills a third of
     the table sends one row per task. A second pass over digest-sorted rows completes groups.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .where("doc_id is not null"))
     digests = staged(docs.mapInArrow(_digest, "doc_id long, digest binary"), "digests")
     schema = "digest binary, keep_id long, group_size long"
     groups = staged(

@@ -132,14 +132,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
     set, the smallest ``doc_id`` reachable over links, and whether the document is that one.
     Words are lower-cased (A-Z) and split at ASCII blanks. A text with fewer words than a
     shingle has its whole word sequence as its one shingle; a null, empty or blank text has
-    none and is linked with nothing. Other columns of ``docs`` are ignored.
+    none and is linked with nothing. Rows without a ``doc_id`` take no part, a repeated row stays
+    repeated, and other columns of ``docs`` are ignored.
 
     Documents with equal sets form one class, which only its smallest document represents.
     Within each band's bucket every representative is first compared with the member that
     shares most buckets with others; union-find then joins what is linked, and only members
     of one bucket that are still apart are compared pair by pair. No bucket is capped.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .where("doc_id is not null"))
     sketches = staged(docs.mapInArrow(
         _sketcher(threshold, shingle_words),
         "doc_id long, n_shingles long, content binary, bands array<long>"), "sketches")

@@ -115,9 +115,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[Data
 
     Null and empty texts have no words and lose none. Documents with the same words as an
     earlier one lose all of them (if a window fits) without further search, however many
-    there are. Other columns of ``docs`` are ignored.
+    there are. Rows without a ``doc_id`` take no part, a repeated row stays repeated, and other
+    columns of ``docs`` are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
     outlines = staged(docs.mapInArrow(
         _outline(window), "doc_id long, n_words long, content binary, anchors array<long>"), "outlines")
     originals = staged(outlines.where(F.col("n_words") >= window).groupBy("content")
@@ -141,7 +142,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[Data
                  .select("doc_id", "text", "starts")
                  .mapInArrow(_remove(window), "doc_id long, n_removed long, kept_text string"), "cut")
 
-    changed = cut.select("doc_id", "n_removed", F.unhex(F.sha2(F.col("kept_text").cast("binary"), 256)).alias("kept"))
+    changed = cut.select("doc_id", "n_removed", F.unhex(F.sha2(F.col("kept_text").cast("binary"), 256)).alias("kept")).dropDuplicates(["doc_id"])
     copy = F.col("original") < F.col("doc_id")
     nothing = F.unhex(F.sha2(F.lit("").cast("binary"), 256))
     report = (outlines.select("doc_id", "n_words", "content").join(originals, "content", "left")
