@@ -69,5 +69,8 @@ def parse_finite_number(text: Column) -> Column:
 
 
 def try_double(text: Column) -> Column:
-    """``try_cast(text AS DOUBLE)``: white space trimmed; NaN and Infinity are read."""
-    return text.try_cast("double")
+    """The number in ``text``, else NULL: white space trimmed; NaN and Infinity are read.
+
+    A type letter after the digits (``4.5d``), which a plain cast accepts, is no number.
+    """
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*\z"), text.try_cast("double"))

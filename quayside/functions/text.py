@@ -25,7 +25,7 @@ def is_null_or_blank(c: Column) -> Column:
 
 def is_ascii_digits(c: Column) -> Column:
     """Non-empty and made only of the ASCII digits 0-9 (NULL for NULL input)."""
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def first_failure(rules: Sequence[tuple[Column, str]]) -> Column:

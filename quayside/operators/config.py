@@ -25,8 +25,20 @@ def threshold_lookup(settings: DataFrame, key: str = THRESHOLD_KEY) -> DataFrame
 
 def config_upsert(config: DataFrame, changes: DataFrame) -> DataFrame:
     """Unconditional upsert on ``(pipeline_name, config_key)``: a change replaces the
-    stored row whole, new pairs are added, others are kept."""
+    stored row whole, new pairs are added, others are kept.
+
+    Both inputs may have several rows for a pair: the latest counts, ties to the larger
+    integer value and then to the larger text.
+    """
     keys = ["pipeline_name", "config_key"]
-    latest_change = changes.dropDuplicates(keys)
-    return (config.join(latest_change.select(*keys), keys, "left_anti")
-            .unionByName(latest_change.select(*config.columns)))
+    latest_change = _latest_setting(changes)
+    return (_latest_setting(config).join(latest_change.select(*keys), keys, "left_anti")
+            .unionByName(latest_change))
+
+
+def _latest_setting(rows: DataFrame) -> DataFrame:
+    number = F.trim(F.col("config_value")).try_cast("bigint")
+    order = F.struct("updated_at", number.isNotNull(), number, F.col("config_value"))
+    return (rows.groupBy("pipeline_name", "config_key")
+            .agg(F.max_by(F.struct("config_value", "updated_at"), order).alias("row"))
+            .select("pipeline_name", "config_key", "row.config_value", "row.updated_at"))

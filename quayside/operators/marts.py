@@ -12,15 +12,28 @@ per calendar day, and top-k lists of k rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,10)"
+MONEY = "decimal(28,10)"
 COMPLETED = "COMPLETED"
 
 
-def _money(c: str) -> Column:
-    return F.col(c).cast(MONEY)
+def _exact_or_double(combine: Callable[[Column], Column], c: Column) -> Column:
+    """``combine`` (a sum or mean) over exact decimals; over doubles if a value is too large
+    for the decimal type."""
+    exact = c.try_cast(MONEY)
+    return F.when(F.count(c) == F.count(exact), _round_half_up(combine(exact), 10)).otherwise(combine(c))
+
+
+def _total(c: Column) -> Column:
+    return _exact_or_double(F.sum, c)
+
+
+def _mean(c: Column) -> Column:
+    return _exact_or_double(lambda values: F.round(F.avg(values), 2), c)
 
 
 def _completed() -> Column:
@@ -36,7 +49,7 @@ def orders_summary(orders: DataFrame) -> DataFrame:
     """Per ``order_date``: number of orders and revenue over all statuses."""
     return (orders.groupBy("order_date")
             .agg(F.count("order_id").alias("total_orders"),
-                 F.sum(_money("amount")).cast("double").alias("total_revenue")))
+                 _total(F.col("amount")).alias("total_revenue")))
 
 
 def restaurant_performance(orders: DataFrame) -> DataFrame:
@@ -45,20 +58,18 @@ def restaurant_performance(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("restaurant_id")
             .agg(F.count("order_id").alias("total_orders"),
                  F.count_if(_completed()).alias("completed_orders"),
-                 F.sum(_money("amount")).cast("double").alias("total_revenue"),
-                 _round_half_up(F.avg(_money("amount"))).alias("avg_order_value"),
+                 _total(F.col("amount")).alias("total_revenue"),
+                 _mean(F.col("amount")).alias("avg_order_value"),
                  F.max("order_date").alias("last_order_date")))
 
 
 def item_performance(items: DataFrame) -> DataFrame:
     """Per exact item name: quantity sold, revenue (quantity x price) and the unweighted
     mean price. No order is looked up, so items of any order count."""
-    price = F.col("price").cast("decimal(28,10)")
-    revenue = F.col("quantity").cast("decimal(10,0)") * price
     return (items.groupBy("item_name")
             .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-                 F.sum(revenue).cast("double").alias("total_revenue"),
-                 _round_half_up(F.avg(price)).alias("avg_price")))
+                 _total(F.col("quantity") * F.col("price")).alias("total_revenue"),
+                 _mean(F.col("price")).alias("avg_price")))
 
 
 def items_per_order(items: DataFrame) -> DataFrame:
@@ -80,20 +91,20 @@ def daily_business_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     o = orders.select("order_id", "order_date", "order_status", "restaurant_id", "amount")
     joined = o.join(per_order, "order_id", "left")
     completed = _completed()
-    amount = _money("amount")
+    amount = F.col("amount")
     daily = (joined.groupBy("order_date")
              .agg(F.count("order_id").alias("total_orders"),
                   F.count_if(completed).alias("completed_orders"),
-                  F.sum(amount).alias("_gross"),
-                  F.sum(F.when(completed, amount)).alias("_net"),
+                  _total(amount).alias("_gross"),
+                  _total(F.when(completed, amount)).alias("_net"),
                   F.count_distinct("restaurant_id").alias("unique_restaurants"),
                   F.sum("items").alias("_items"),
                   F.sum("quantity").alias("total_items_sold")))
-    net = F.col("_net").cast("double")
+    net = F.col("_net")
     return (daily.filter(F.col("_items") > 0)
             .select("order_date", "total_orders", "completed_orders",
                     (F.col("total_orders") - F.col("completed_orders")).alias("failed_orders"),
-                    F.col("_gross").cast("double").alias("total_revenue"),
+                    F.col("_gross").alias("total_revenue"),
                     net.alias("net_revenue"),
                     F.when(F.col("completed_orders") > 0,
                            net / F.col("completed_orders")).alias("avg_order_value"),

@@ -31,6 +31,7 @@ from quayside.sinks.tables import (
     append_evolving,
     read_if_exists,
     read_or_empty,
+    replace_batches,
     replace_partitions,
 )
 from quayside.sources.tables import read_feed
@@ -195,7 +196,8 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
         raise IngestHalt("stopped after the bronze write")
 
     bad = labelled.filter(F.col(REASON).isNotNull()).withColumn("quarantined_at", started)
-    replace_partitions(bad, wh.bronze_quarantine(spec.name), [B_BATCH_ID])
+    replace_batches(bad, wh.bronze_quarantine(spec.name), B_BATCH_ID,
+                    [r[B_BATCH_ID] for r in batches.select(B_BATCH_ID).collect()])
 
     # Verify: recount what bronze holds for these batches after the write.
     written = (read_bronze(spark, wh, spec)
@@ -226,11 +228,8 @@ def _write_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec,
     totals = reports.batch_metrics(
         read_or_empty(spark, path, FILE_METRICS_SCHEMA).filter(F.col("table_name") == spec.name)
         .join(new.select("file_date").distinct(), "file_date", "left_semi"))
-    known_batches = read_if_exists(spark, batch_path)
-    if known_batches is not None:
-        totals = totals.join(known_batches.select("table_name", "file_date"),
-                             ["table_name", "file_date"], "left_anti")
-    append_evolving(totals, batch_path)
+    # Totals of the dates touched are replaced: a file sent again changes them.
+    replace_partitions(totals, batch_path, ["table_name", "file_date"])
 
 
 def _record(spark: SparkSession, wh: Warehouse, spec: EntitySpec, checked: DataFrame,
@@ -283,11 +282,8 @@ def recover_file_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -
     totals = reports.batch_metrics(
         read_or_empty(spark, path, FILE_METRICS_SCHEMA).filter(F.col("table_name") == spec.name)
         .join(missing.select("file_date").distinct(), "file_date", "left_semi"))
-    known_batches = read_if_exists(spark, batch_path)
-    if known_batches is not None:
-        totals = totals.join(known_batches.select("table_name", "file_date"),
-                             ["table_name", "file_date"], "left_anti")
-    append_evolving(totals, batch_path)
+    # Totals of the dates touched are replaced: a file sent again changes them.
+    replace_partitions(totals, batch_path, ["table_name", "file_date"])
     return missing
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ from quayside.plans.replay import bronze_labelled, threshold_for
 from quayside.session import new_work_dir
 from quayside.sources.tables import read_feed, read_table
 from quayside.sinks.tables import append_evolving, publish, read_if_exists, read_or_empty
-from quayside.sinks.tables import replace_partitions
+from quayside.sinks.tables import replace_batches, replace_partitions
 from quayside.specs import (
     B_BATCH_ID,
     B_INGEST_DATE,
@@ -104,7 +105,7 @@ def metrics_view(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def current_snapshot(spark: SparkSession, wh: Warehouse, spec: EntitySpec,
                      excluding: list[str] | None = None) -> DataFrame | None:
-    """The latest committed snapshot, ignoring commits that contain any of ``excluding``
+    """The snapshot committed last, whatever its batches' dates, ignoring commits that contain any of ``excluding``
     (so a rerun of a group never reads its own output)."""
     commits = read_if_exists(spark, f"{wh.silver(spec.name)}/_commits", COMMIT_SCHEMA)
     if commits is None:
@@ -113,7 +114,7 @@ def current_snapshot(spark: SparkSession, wh: Warehouse, spec: EntitySpec,
         clash = F.arrays_overlap(F.col("batches"), F.array(*[F.lit(b) for b in excluding]))
         commits = commits.filter(~clash)
     # Commits are one row per run: a handful of rows, read on the driver.
-    top = commits.orderBy(F.col("seq_max").desc(), F.col("_event").desc()).limit(1).collect()
+    top = commits.orderBy(F.col("_event").desc()).limit(1).collect()
     if not top:
         return None
     return spark.read.parquet(top[0]["snapshot"])
@@ -128,10 +129,11 @@ class SilverRefine:
 
     def __init__(self, spark: SparkSession, wh: Warehouse, spec: EntitySpec,
                  settings: DataFrame, run_id: str, as_of: dt.datetime,
-                 halt_after: int | None = None):
+                 halt_after: int | None = None, held_to: dict[str, int] | None = None):
         self.spark, self.wh, self.spec = spark, wh, spec
         self.settings, self.run_id, self.as_of = settings, run_id, as_of
         self.halt_after = halt_after
+        self.held_to = held_to or {}    # thresholds of single batches, before the setting
         self.stage = f"{wh.root}/stage/{spec.name}"
         self.started = time.time()
 
@@ -186,20 +188,23 @@ class SilverRefine:
         ids = [b for _, b in todo]
         if not ids:
             return SilverOutcome(self._gate_table(ids), None)
-        start = min((progress[b]["next_phase"] if b in progress else 4) for b in ids)
-        group = F.col(B_BATCH_ID).isin(ids)
-        if start <= 4:
-            self._label(rows.filter(group), ids)
-        if start <= 5:
-            self._gate(ids)
+        due = {b: progress[b]["next_phase"] if b in progress else 4 for b in ids}
+
+        def at(phase: int, among: list[str]) -> list[str]:
+            """The batches that haven't completed ``phase`` yet: each resumes at its own."""
+            return [b for b in among if due[b] <= phase]
+
+        if to_label := at(4, ids):
+            self._label(rows.filter(F.col(B_BATCH_ID).isin(to_label)), to_label)
+        if to_gate := at(5, ids):
+            self._gate(to_gate)
         passed = [r[B_BATCH_ID] for r in self._gate_table(ids).filter("passed").collect()]
-        if start <= 6:
-            self._dedup(passed)
-        if start <= 7:
-            self._classify(passed)
-        path = None
-        if start <= 8:
-            path = self._merge(passed, todo)
+        self._dedup(at(6, passed))
+        to_merge = at(8, passed)
+        if at(7, passed):
+            # A batch's changes depend on the others merged with it.
+            self._classify(to_merge)
+        path = self._merge(to_merge, todo)
         self._finish(passed)
         return SilverOutcome(self._gate_table(ids), path)
 
@@ -227,6 +232,9 @@ class SilverRefine:
             F.count_if(F.col(REASON).isNull()).alias("valid_rows"),
             F.count_if(F.col(REASON).isNotNull()).alias("quarantined_rows"))
         bad, read = F.col("quarantined_rows"), F.col("rows_read")
+        if self.held_to:
+            own = F.create_map(*[F.lit(x) for pair in self.held_to.items() for x in pair])
+            threshold = F.coalesce(F.try_element_at(own, F.col(B_BATCH_ID)), threshold)
         return counts.withColumn("threshold_pct", threshold).withColumn(
             "passed", F.coalesce(~(bad * 100 > F.col("threshold_pct").cast("long") * read),
                                  F.lit(False)))
@@ -239,8 +247,8 @@ class SilverRefine:
             F.col(B_BATCH_ID).alias("_bronze_batch_id"),
             F.col(B_INGESTION_TS).alias("_bronze_ingestion_ts"), B_SOURCE_FILE,
             F.lit(self.as_of).cast("timestamp").alias("_silver_quarantined_ts"))
-        replace_partitions(quarantine, f"{self.wh.root}/silver_quarantine/{self.spec.name}",
-                           ["_bronze_batch_id"])
+        replace_batches(quarantine, f"{self.wh.root}/silver_quarantine/{self.spec.name}",
+                        "_bronze_batch_id", ids)
         gate = self._gate_table(ids).checkpoint()
         per_batch = gate.select(
             B_BATCH_ID, F.col("rows_read").alias("_new_bronze_rows_read"),
@@ -291,7 +299,8 @@ class SilverRefine:
             return None
         snapshot = snapshot_of(self._applied(passed), self.spec)
         last_seq, last_batch = todo[-1]
-        path = f"{self.wh.silver(self.spec.name)}/snapshots/{last_batch}"
+        # A path of its own: a retry never writes over the snapshot that it reads.
+        path = f"{self.wh.silver(self.spec.name)}/snapshots/{last_batch}-{uuid.uuid4().hex[:8]}"
         publish(snapshot, path)
         commit = self.spark.createDataFrame(
             [(path, passed, last_seq, time.time_ns())], COMMIT_SCHEMA)

@@ -13,7 +13,7 @@ so every executor can reach them and a lost executor's work is simply recomputed
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +34,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_batches(df: DataFrame, path: str, column: str, batches: Iterable[str]) -> None:
+    """Replace exactly the partitions of ``batches``, also of those without rows in ``df``."""
+    replace_partitions(df, path, [column])
+    filled = {r[0] for r in df.select(column).distinct().collect()}   # one row per batch
+    for batch in set(batches) - filled:
+        folder = f"{path}/{column}={batch}"
+        if path_exists(df.sparkSession, folder):
+            df.limit(0).drop(column).write.mode("overwrite").parquet(folder)
+
+
 def publish(df: DataFrame, path: str) -> None:
     """Replace a whole table at ``path`` (schema included)."""
     df.write.mode("overwrite").parquet(path)

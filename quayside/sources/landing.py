@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.parsing import parse_iso_date
-from quayside.sinks.tables import append_evolving, read_if_exists, replace_partitions
+from quayside.sinks.tables import append_evolving, read_if_exists, read_or_empty, replace_partitions
 from quayside.specs import ENTITIES, EntitySpec
 
 FILE_NAME = r"([^/]+)_([^_/]+)\.csv$"
@@ -46,17 +46,20 @@ def list_feed_files(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def _headers(spark: SparkSession, paths: list[str], spec: EntitySpec) -> DataFrame:
-    """``(file, header)``: the line of each file that names exactly the entity's columns
-    (in any order); data lines never do."""
-    wanted = F.array(*[F.lit(c) for c in sorted(spec.columns)])
+    """``(file, header)``: the line of each file that names the entity's key columns, among
+    others and in any order; data lines never do."""
+    keys = F.array(*map(F.lit, spec.keys))
     lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"))
-    return (lines.filter(F.array_sort(F.split("value", ",")) == wanted)
+    return (lines.filter(F.size(F.array_except(keys, F.split("value", ","))) == 0)
             .select("file", F.col("value").alias("header")).distinct())
 
 
 def read_feed_csv(spark: SparkSession, paths: list[str], spec: EntitySpec) -> DataFrame:
-    """Rows of the given CSV files of one entity: business columns as text plus
-    ``source_file`` (the path) and ``landed_at`` (file modification time)."""
+    """Rows of the given CSV files of one entity: every column as text, exactly as in the
+    file, plus ``source_file`` (the path) and ``landed_at`` (file modification time).
+
+    Business columns that a file lacks are NULL, further ones are kept. A file without a
+    header line gives no rows."""
     groups: dict[str, list[str]] = {}
     # One row per file: the header routing table.
     for row in _headers(spark, paths, spec).collect():
@@ -65,21 +68,24 @@ def read_feed_csv(spark: SparkSession, paths: list[str], spec: EntitySpec) -> Da
     for header, files in groups.items():
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header.split(",")])
         df = (spark.read.option("header", "true").option("enforceSchema", "true")
+              .option("escape", '"')
               .schema(schema).csv(files))
-        frames.append(df.select(*spec.columns,
+        absent = [F.lit(None).cast("string").alias(c) for c in spec.columns if c not in df.columns]
+        frames.append(df.select("*", *absent,
                                 F.col("_metadata.file_path").alias("source_file"),
                                 F.col("_metadata.file_modification_time").alias("landed_at")))
     if not frames:
         schema = ", ".join(f"{c} string" for c in spec.columns)
         return spark.createDataFrame([], schema + ", source_file string, landed_at timestamp")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def land_feeds(spark: SparkSession, landing_root: str, raw_root: str,
                tracker_path: str, earlier_receipts: DataFrame | None,
                run_ts: dt.datetime) -> DataFrame:
     """Land every listed file not yet tracked; return one outcome per listed
-    (source, date): SKIPPED, EMPTY or SUCCESS with ``rows_landed``."""
+    (source, date): SKIPPED, EMPTY, SUCCESS with ``rows_landed``, or FAILED if a file has
+    content but no header. Failed files don't stop the others and are tried again next time."""
     listed = list_feed_files(spark, landing_root).checkpoint()
     receipts = read_if_exists(spark, tracker_path, RECEIPT_SCHEMA)
     if earlier_receipts is not None:
@@ -105,7 +111,12 @@ def land_feeds(spark: SparkSession, landing_root: str, raw_root: str,
             "date", parse_iso_date(F.regexp_extract("source_file", FILE_NAME, 2)))
         target = f"{raw_root}/{name}"
         replace_partitions(rows, target, ["date"])
-        landed = (spark.read.parquet(target)
+        headed = _headers(spark, paths, spec).select(F.col("file").alias("path"))
+        broken = (todo.filter((F.col("source_name") == name) & (F.col("length") > 0))
+                  .join(headed, "path", "left_anti").select("file_date").distinct()
+                  .withColumn("broken", F.lit(True)))
+        landed = (read_or_empty(spark, target, T.StructType(
+                      [T.StructField("source_file", T.StringType()), T.StructField("date", T.DateType())]))
                   .join(F.broadcast(todo.filter(F.col("source_name") == name)
                                     .select(F.col("path").alias("source_file"))),
                         "source_file", "left_semi")
@@ -114,9 +125,10 @@ def land_feeds(spark: SparkSession, landing_root: str, raw_root: str,
         mine = pairs.filter(F.col("source_name") == name).join(
             todo.select("source_name", "file_date").distinct(), ["source_name", "file_date"],
             "left_semi")
-        result = (mine.join(landed, "file_date", "left")
+        result = (mine.join(landed, "file_date", "left").join(broken, "file_date", "left")
                   .select("source_name", "file_date",
-                          F.when(F.coalesce(F.col("rows_landed"), F.lit(0)) > 0,
+                          F.when(F.col("broken"), F.lit("FAILED"))
+                          .when(F.coalesce(F.col("rows_landed"), F.lit(0)) > 0,
                                  F.lit("SUCCESS")).otherwise(F.lit("EMPTY")).alias("status"),
                           F.when(F.col("rows_landed") > 0, F.col("rows_landed"))
                           .cast("bigint").alias("rows_landed"))).checkpoint()
