@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.staging import selected, staged
+from quayside.llm.staging import discard, selected, staged
 from quayside.llm.words import run_hashes, text_slices, words_of
 
 WINDOW_WORDS = 50
@@ -129,6 +129,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[Data
     shared = staged(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     marked = staged(anchors.join(shared, "anchor").groupBy("doc_id")
                     .agg(F.collect_list("anchor").alias("anchors")), "marked")
+    outlined = outlines
+    outlines = staged(outlined.select("doc_id", "n_words", "content"), "outlines")
+    discard(outlined, shared)
     windows = staged(
         selected(docs, marked.select("doc_id")).join(marked, "doc_id").select("doc_id", "text", "anchors")
         .mapInArrow(_extend(window), "doc_id long, starts array<long>, windows array<long>")
@@ -138,6 +141,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[Data
                       .where("earliest < latest").select("hash", "earliest"), "earliest")
     covered = staged(windows.join(earliest, "hash").where("earliest < doc_id").groupBy("doc_id")
                      .agg(F.collect_list("start").alias("starts")), "covered")
+    discard(windows, earliest, marked)
     cut = staged(selected(docs, covered.select("doc_id")).join(covered, "doc_id")
                  .select("doc_id", "text", "starts")
                  .mapInArrow(_remove(window), "doc_id long, n_removed long, kept_text string"), "cut")

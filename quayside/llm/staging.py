@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.session import new_work_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
@@ -16,7 +20,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`staged` has written in this process and nothing reads any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def selected(docs: DataFrame, ids: DataFrame, max_broadcast: int = 4_000_000) -> DataFrame:
