@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.staging import selected, staged
+from quayside.llm.staging import discard, selected, staged
 from quayside.llm.words import mix, shingles_of, text_slices, words_of
 
 SHINGLE_WORDS = 5
@@ -152,6 +152,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
                .select(F.col("doc_id").alias("doc"), F.explode("bands").alias("bucket")))
     shared = staged(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     members = staged(entries.join(shared, "bucket"), "members")
+    sketched = sketches
+    sketches = staged(sketched.select("doc_id", "n_shingles", "content"), "sketches")
+    discard(sketched, shared)
 
     reach = members.groupBy("doc").agg(F.sum("count").alias("reach"))
     hubs = staged(members.join(reach, "doc").groupBy("bucket")
