@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
-#: Encoded chunks that a worker remembers before it starts over.
-MAX_REMEMBERED = 700_000
+#: Encoded chunks, and pairs of pieces, that a worker remembers before it starts over.
+MAX_REMEMBERED = 200_000
 SLICE_CHARS = 1 << 20
 
 
@@ -96,6 +96,8 @@ class PieceEncoder:
         ids = np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.int32)
         if len(known) > MAX_REMEMBERED:
             known.clear()
+        if len(self._pairs) > MAX_REMEMBERED:
+            self._pairs.clear()
         return ids
 
     def decode(self, ids: np.ndarray) -> str:
