@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
@@ -137,8 +137,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
 
     Documents with equal sets form one class, which only its smallest document represents.
     Within each band's bucket every representative is first compared with the member that
-    shares most buckets with others; union-find then joins what is linked, and only members
-    of one bucket that are still apart are compared pair by pair. No bucket is capped.
+    shares most buckets with others; union-find then joins what is linked. Documents of buckets
+    that are still apart are compared where one of their rarest shingles is the same, which
+    every link needs. No bucket is capped.
     """
     docs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .where("doc_id is not null"))
@@ -169,15 +170,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
     labelled = staged(
         members.join(sets.withColumnRenamed("node", "doc"), "doc", "left")
         .select("bucket", "doc", F.coalesce("component", "doc").alias("label")), "labelled")
-    apart = staged(labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-                   .where("x <> y").select("bucket"), "apart")
-    rest = labelled.join(apart, "bucket", "left_semi")
-    left, right = rest.alias("l"), rest.alias("r")
-    pairs = (left.join(right, F.expr("l.bucket = r.bucket and l.doc < r.doc and l.label <> r.label"))
-             .select(F.col("l.doc").alias("a"), F.col("r.doc").alias("b")).distinct())
-    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = staged(_confirmed(pairs.join(known, ["a", "b"], "left_anti"), texts, threshold,
-                             shingle_words), "confirmed")
+    apart = (labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
+             .where("x <> y").select("bucket"))
+    rest = staged(labelled.join(staged(apart, "apart"), "bucket", "left_semi")
+                  .select("doc", "label").distinct(), "rest")
+    pairs = prefix_pairs(rest, texts, threshold, shingle_words)
+    late = staged(_confirmed(pairs, texts, threshold, shingle_words), "confirmed")
     if not late.isEmpty():
         sets = connected_components(links.unionAll(late))
 
@@ -189,6 +187,42 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
                     (component == F.col("doc_id")).alias("kept")))
 
 
+def prefix_pairs(nodes: DataFrame, texts: DataFrame, threshold: float,
+                 shingle_words: int) -> DataFrame:
+    """Pairs ``(a, b)`` of ``nodes(doc, label)`` with different labels that may be linked.
+
+    With all shingles in one order from rare to frequent, the first one that two linked sets
+    share has at least their whole overlap from there on in both. Pairs thus meet at their
+    rare shingles only, and what a large group of variants has in common pairs none of them.
+    """
+    percent = round(threshold * 100)
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_slices(batch.column(2)):
+                items, bounds = shingles_of(words_of(data, offsets, lower=True), shingle_words)
+                sets = [np.unique(items[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(first, end - first),
+                    batch.column(1).slice(first, end - first),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(sets, pa.list_(pa.int64()))], names=["doc", "label", "size", "shingles"])
+
+    sets = staged(
+        nodes.join(texts.withColumnRenamed("doc_id", "doc"), "doc").select("doc", "label", "text")
+        .mapInArrow(shingles, "doc long, label long, size long, shingles array<long>"), "sets")
+    entries = sets.select("doc", "label", "size", F.explode("shingles").alias("shingle"))
+    shared = staged(entries.groupBy("shingle").count().where("count > 1"), "shared")
+    from_last = Window.partitionBy("doc").orderBy(F.desc("count"), "shingle")
+    prefixes = staged(entries.join(shared, "shingle").withColumn("left", F.row_number().over(from_last))
+                      .where(f"100 * left >= {percent} * size").drop("count"), "prefixes")
+    shorter = prefixes.where(f"{100 + percent} * left >= {2 * percent} * size").alias("s")
+    return (shorter.join(prefixes.alias("l"), F.expr(
+                "s.shingle = l.shingle and s.label <> l.label and (s.size, s.doc) < (l.size, l.doc) "
+                f"and {100 + percent} * least(s.left, l.left) >= {percent} * (s.size + l.size)"))
+            .select(F.col("s.doc").alias("a"), F.col("l.doc").alias("b")).distinct())
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float,
                shingle_words: int) -> DataFrame:
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from quayside.llm.exact_duplicates import CuckooIndex, exact_duplicates
-from quayside.llm.near_duplicates import near_duplicates, super_minhash
+from quayside.llm.near_duplicates import near_duplicates, prefix_pairs, super_minhash
 from quayside.llm.repeated_passages import COVER, PERIOD, repeated_passages
 
 WORD = "[^\x20\x09-\x0D]+"
@@ -73,22 +73,47 @@ def test_signatures_estimate_similarity():
     assert abs((a == b).mean() - 1 / 3) < 0.06
 
 
-def test_near_duplicates(docs):
+def _near_groups(texts):
+    """``(doc_id, n_shingles, component_id, kept)`` of ``{doc_id: text}``, and all linked pairs."""
     def shingles(text):
         words = re.findall(WORD, _lower(text))
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
-    sets = {i: shingles(t) for i, t in enumerate(_texts(), 10)}
+    sets = {i: shingles(t) for i, t in texts.items()}
     component = {i: i for i in sets}
+    links = [(a, b) for a, b in combinations(sets, 2)
+             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0]
     for _ in sets:
-        for a, b in combinations(sets, 2):
-            common = len(sets[a] & sets[b])
-            if 100 * common >= 85 * len(sets[a] | sets[b]) > 0:
-                component[a] = component[b] = min(component[a], component[b])
-    expected = {(i, len(sets[i]), c, i == c) for i, c in component.items()}
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {(i, len(sets[i]), c, i == c) for i, c in component.items()}, links
+
+
+def test_near_duplicates(docs):
+    expected, _ = _near_groups(dict(enumerate(_texts(), 10)))
     assert {tuple(r) for r in near_duplicates(docs, threshold=0.85).collect()} == expected
 
 
+def test_near_duplicates_among_many_variants(spark):
+    """Chains of small edits from several variants of one text, most of them not linked."""
+    rng, texts = random.Random(8), {}
+    base = [f"w{i}" for i in range(150)]
+    for _ in range(30):
+        words = list(base)
+        for edits in (4, 1, 2, 2):
+            for at in rng.sample(range(len(words)), edits):
+                words[at:at + 1] = rng.choice([[], [f"x{rng.randrange(400)}"], [words[at], "and"]])
+            texts[len(texts)] = " ".join(words)
+    expected, links = _near_groups(texts)
+    assert 5 < sum(kept for *_, kept in expected) < len(texts) - 20
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs, threshold=0.85).collect()} == expected
+
+    nodes = docs.selectExpr("doc_id as doc", "doc_id as label")
+    pairs = {tuple(sorted(r)) for r in prefix_pairs(nodes, docs, 0.85, 5).collect()}
+    assert pairs.issuperset(links) and len(pairs) < len(texts) ** 2 / 8
+
+
 def test_anchor_positions_cover_every_shift():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
