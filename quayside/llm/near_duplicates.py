@@ -149,13 +149,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8,
     classes = staged(sketches.where("content is not null").groupBy("content")
                      .agg(F.min("doc_id").alias("doc")), "classes")
 
-    entries = (sketches.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-               .select(F.col("doc_id").alias("doc"), F.explode("bands").alias("bucket")))
-    shared = staged(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = staged(entries.join(shared, "bucket"), "members")
+    heads = staged(sketches.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
+                   .select(F.col("doc_id").alias("doc"), "bands"), "heads")
     sketched = sketches
     sketches = staged(sketched.select("doc_id", "n_shingles", "content"), "sketches")
-    discard(sketched, shared)
+    discard(sketched)
+    entries = heads.select("doc", F.explode("bands").alias("bucket"))
+    shared = staged(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    members = staged(entries.join(shared, "bucket"), "members")
+    discard(heads, shared)
 
     reach = members.groupBy("doc").agg(F.sum("count").alias("reach"))
     hubs = staged(members.join(reach, "doc").groupBy("bucket")
