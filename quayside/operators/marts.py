@@ -28,7 +28,8 @@ def _exact_or_double(combine: Callable[[Column], Column], c: Column) -> Column:
     return F.when(F.count(c) == F.count(exact), _round_half_up(combine(exact), 10)).otherwise(combine(c))
 
 
-def _total(c: Column) -> Column:
+def money_total(c: Column) -> Column:
+    """The exact sum of an amount, as a double."""
     return _exact_or_double(F.sum, c)
 
 
@@ -49,7 +50,7 @@ def orders_summary(orders: DataFrame) -> DataFrame:
     """Per ``order_date``: number of orders and revenue over all statuses."""
     return (orders.groupBy("order_date")
             .agg(F.count("order_id").alias("total_orders"),
-                 _total(F.col("amount")).alias("total_revenue")))
+                 money_total(F.col("amount")).alias("total_revenue")))
 
 
 def restaurant_performance(orders: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def restaurant_performance(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("restaurant_id")
             .agg(F.count("order_id").alias("total_orders"),
                  F.count_if(_completed()).alias("completed_orders"),
-                 _total(F.col("amount")).alias("total_revenue"),
+                 money_total(F.col("amount")).alias("total_revenue"),
                  _mean(F.col("amount")).alias("avg_order_value"),
                  F.max("order_date").alias("last_order_date")))
 
@@ -68,7 +69,7 @@ def item_performance(items: DataFrame) -> DataFrame:
     mean price. No order is looked up, so items of any order count."""
     return (items.groupBy("item_name")
             .agg(F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-                 _total(F.col("quantity") * F.col("price")).alias("total_revenue"),
+                 money_total(F.col("quantity") * F.col("price")).alias("total_revenue"),
                  _mean(F.col("price")).alias("avg_price")))
 
 
@@ -95,8 +96,8 @@ def daily_business_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     daily = (joined.groupBy("order_date")
              .agg(F.count("order_id").alias("total_orders"),
                   F.count_if(completed).alias("completed_orders"),
-                  _total(amount).alias("_gross"),
-                  _total(F.when(completed, amount)).alias("_net"),
+                  money_total(amount).alias("_gross"),
+                  money_total(F.when(completed, amount)).alias("_net"),
                   F.count_distinct("restaurant_id").alias("unique_restaurants"),
                   F.sum("items").alias("_items"),
                   F.sum("quantity").alias("total_items_sold")))

@@ -17,7 +17,9 @@ Rerun guards (kept apart on purpose):
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 from quayside.operators import reports
 from quayside.operators.monitoring import schema_drift
 from quayside.operators.quality import label_bronze, with_lineage
+from quayside.plans import duckdb_sql
 from quayside.session import new_work_dir
 from quayside.sinks.tables import (
     append_evolving,
@@ -42,6 +45,7 @@ from quayside.specs import (
     B_SOURCE_FILE,
     CUSTOMERS,
     DELIVERY_PARTNERS,
+    ENTITIES,
     ORDER_ITEMS,
     ORDERS,
     REASON,
@@ -123,6 +127,20 @@ def read_bronze_quarantine(spark: SparkSession, wh: Warehouse, spec: EntitySpec
     return read_or_empty(spark, wh.bronze_quarantine(spec.name), _quarantine_schema(spec))
 
 
+def schema_text(schema: T.StructType) -> str:
+    """A schema as JSON in its own column order, without spaces: equal schemas, equal text."""
+    return json.dumps(schema.jsonValue(), separators=(",", ":"), ensure_ascii=False)
+
+
+def record_schemas(batches: DataFrame, path: str) -> None:
+    """Append the schema of each batch (``REGISTRY_SCHEMA``) that the registry at ``path``
+    lacks. Stored rows stay as they are, so a repeated run adds nothing."""
+    known = read_or_empty(batches.sparkSession, path, REGISTRY_SCHEMA)
+    new = batches.join(known.select("table_name", "batch_id"), ["table_name", "batch_id"],
+                       "left_anti")
+    append_evolving(new.select(*REGISTRY_SCHEMA.names), path)
+
+
 class IngestHalt(Exception):
     """Raised when an ingest was asked to stop after a given write."""
 
@@ -166,15 +184,11 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
     batches = rows.groupBy(B_BATCH_ID, B_INGEST_DATE).agg(
         F.count(F.lit(1)).alias("row_count"), F.max(B_INGESTION_TS).alias("_landed"))
     batches = batches.checkpoint()
-    registry_path = wh.ledger("schema_registry")
-    known_schemas = read_or_empty(spark, registry_path, REGISTRY_SCHEMA)
-    new_schemas = (batches.select(F.lit(spec.name).alias("table_name"),
-                                  F.lit(rows.schema.json()).alias("schema_json"),
+    record_schemas(batches.select(F.lit(spec.name).alias("table_name"),
+                                  F.lit(schema_text(rows.schema)).alias("schema_json"),
                                   F.col("_landed").alias("detected_at"),
-                                  F.col(B_BATCH_ID).alias("batch_id"))
-                   .join(known_schemas.select("table_name", "batch_id"),
-                         ["table_name", "batch_id"], "left_anti"))
-    append_evolving(new_schemas, registry_path)
+                                  F.col(B_BATCH_ID).alias("batch_id")),
+                   wh.ledger("schema_registry"))
 
     if missing:
         return _record(spark, wh, spec, batches.withColumn("written_rows", F.lit(0))
@@ -323,3 +337,27 @@ def bronze_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_job(spark, tables_dir, ORDER_ITEMS)
+
+
+def bronze_write_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all feeds and recount per batch what bronze stored. A batch that stored no row
+    fails."""
+    wh = Warehouse(new_work_dir(spark, "bronze-verification"))
+    as_of = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    run_id = "RUN_" + as_of.strftime("%Y%m%d_%H%M%S")
+    checked = []
+    for spec in ENTITIES.values():
+        outcome = ingest_bronze(spark, wh, read_feed(spark, tables_dir, spec), spec, run_id, as_of)
+        checked.append(outcome.batches.select(
+            F.lit(spec.name).alias("entity"), F.to_date("partition_date").alias("file_date"),
+            F.col("written_rows").cast("bigint").alias("written_rows"),
+            (F.col("status") == "SUCCESS").alias("passed")))
+    return reduce(DataFrame.unionByName, checked)
+
+
+# Reference SQL (DuckDB), used by the tests as an independent check.
+BRONZE_WRITE_VERIFICATION_SQL = " UNION ALL ".join(f"""
+SELECT '{s.name}' AS entity, file_date, count(*) FILTER (WHERE reason IS NULL) AS written_rows,
+       count(*) FILTER (WHERE reason IS NULL) > 0 AS passed
+FROM (SELECT file_date, {duckdb_sql.case(duckdb_sql.bronze_rules(s))} AS reason FROM {s.feed_table})
+GROUP BY file_date""" for s in ENTITIES.values())
