@@ -19,10 +19,6 @@ def is_blank(c: Column) -> Column:
     return F.trim(c) == F.lit("")
 
 
-def is_null_or_blank(c: Column) -> Column:
-    return c.isNull() | is_blank(c)
-
-
 def is_ascii_digits(c: Column) -> Column:
     """Non-empty and made only of the ASCII digits 0-9 (NULL for NULL input)."""
     return c.rlike(r"^[0-9]+\z")

@@ -26,7 +26,6 @@ from quayside.specs import (
     B_BATCH_ID,
     B_INGESTION_TS,
     B_SOURCE_FILE,
-    REASON,
     VERSION,
     VERSION_TEXT,
     EntitySpec,
@@ -146,7 +145,3 @@ def merge_scd1(target: DataFrame, source: DataFrame, spec: EntitySpec,
     a row whole only when the source version is strictly newer, never delete."""
     incoming = source if seq_col in source.columns else source.withColumn(seq_col, F.lit(1))
     return snapshot_of(apply_batches(target, incoming, spec, seq_col), spec)
-
-
-def drop_reason(df: DataFrame) -> DataFrame:
-    return df.drop(REASON) if REASON in df.columns else df

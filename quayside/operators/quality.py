@@ -56,17 +56,6 @@ def label_bronze(bronze_rows: DataFrame, spec: EntitySpec) -> DataFrame:
     return bronze_rows.withColumn(REASON, first_failure(spec.bronze_rules()))
 
 
-def split_quarantine(labelled: DataFrame, quarantined_at: Column | None = None
-                     ) -> tuple[DataFrame, DataFrame]:
-    """(good, bad): good rows drop the reason; bad rows keep it, all lineage included,
-    and gain ``quarantined_at`` when given."""
-    good = labelled.filter(F.col(REASON).isNull()).drop(REASON)
-    bad = labelled.filter(F.col(REASON).isNotNull())
-    if quarantined_at is not None:
-        bad = bad.withColumn("quarantined_at", quarantined_at)
-    return good, bad
-
-
 def contract_check(bronze_rows: DataFrame, spec: EntitySpec) -> DataFrame:
     """Per batch: row_count, missing mandatory columns and whether the batch may be written.
 
@@ -87,19 +76,6 @@ def label_silver(bronze_valid: DataFrame, spec: EntitySpec) -> DataFrame:
     return with_version.withColumn(REASON, first_failure(spec.all_silver_rules()))
 
 
-def gate_counts(labelled: DataFrame, batch_col: str = B_BATCH_ID) -> DataFrame:
-    """Per batch: rows read, valid and quarantined (before deduplication).
-
-    A plain aggregate: Spark combines map-side, so a batch that holds most rows costs one
-    partial row per task, not one hot reducer.
-    """
-    return labelled.groupBy(batch_col).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col(REASON).isNull()).alias("valid_rows"),
-        F.count_if(F.col(REASON).isNotNull()).alias("quarantined_rows"),
-    )
-
-
 def gate_decision(counts: DataFrame, threshold: Column) -> DataFrame:
     """Add ``invalid_pct``, ``threshold_pct`` and ``passed``.
 

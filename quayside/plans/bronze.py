@@ -201,10 +201,10 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
     existing = read_if_exists(spark, bronze_path, _bronze_schema(spec))
     good = labelled.filter(F.col(REASON).isNull()).drop(REASON)
     if existing is not None:
-        # One row per file already stored in these batches: small, partition-pruned.
+        # One row per file already stored in these batches, from their partitions only.
         known = (existing.join(F.broadcast(batches.select(B_BATCH_ID)), B_BATCH_ID,
                                "left_semi").select(B_SOURCE_FILE).distinct())
-        good = good.join(F.broadcast(known), B_SOURCE_FILE, "left_anti")
+        good = good.join(known, B_SOURCE_FILE, "left_anti")
     append_evolving(good, bronze_path, [B_BATCH_ID])
     if halt_after == "bronze":
         raise IngestHalt("stopped after the bronze write")

@@ -18,7 +18,6 @@ from quayside.operators.config import threshold_lookup as _threshold_lookup
 from quayside.plans import duckdb_sql
 from quayside.plans.replay import (
     BRONZE_REASON,
-    bronze_labelled,
     change_rows,
     labelled_all,
     replay,
@@ -117,11 +116,6 @@ def order_item_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame
     return change_rows(_replay(spark, tables_dir, ORDER_ITEMS))
 
 
-def silver_snapshot(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
-    """The typed silver table after replaying every batch (computed, not stored)."""
-    return _replay(spark, tables_dir, spec).snapshot
-
-
 # ---- per-batch gate and change counts ----------------------------------------------------
 
 def silver_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,11 +172,6 @@ def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(frames)
 
 
-def bronze_reasons(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
-    """Every landed row in bronze shape with its structural ``quarantine_reason``."""
-    return bronze_labelled(read_feed(spark, tables_dir, spec), spec)
-
-
 # ---- reference SQL (DuckDB) --------------------------------------------------------------
 
 def _labels_sql(spec: EntitySpec, cols: str) -> str:

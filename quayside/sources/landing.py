@@ -117,8 +117,8 @@ def land_feeds(spark: SparkSession, landing_root: str, raw_root: str,
                   .withColumn("broken", F.lit(True)))
         landed = (read_or_empty(spark, target, T.StructType(
                       [T.StructField("source_file", T.StringType()), T.StructField("date", T.DateType())]))
-                  .join(F.broadcast(todo.filter(F.col("source_name") == name)
-                                    .select(F.col("path").alias("source_file"))),
+                  .join(todo.filter(F.col("source_name") == name)
+                        .select(F.col("path").alias("source_file")),
                         "source_file", "left_semi")
                   .groupBy(F.col("date").alias("file_date")).agg(
                       F.count(F.lit(1)).alias("rows_landed")))

@@ -25,10 +25,6 @@ def read_feed(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFra
     return df.select(*cols)
 
 
-def read_all_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: read_feed(spark, tables_dir, spec) for name, spec in ENTITIES.items()}
-
-
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(entity, source_file, file_date, landed_at, rows)`` per landed file of all feeds.
 
