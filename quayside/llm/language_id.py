@@ -95,17 +95,19 @@ def sequences(text: bytes) -> list[bytes]:
 def train(texts: list[str], labels: list[str], seed: int = 11) -> Network:
     """Fit the network; every position of a document's words has the document's language.
 
-    All languages are drawn equally often. Without texts there are no languages.
+    All languages are drawn equally often. A language without words is left out.
     """
-    languages = tuple(sorted(set(labels)))
+    words: dict[str, list[bytes]] = {}
+    for text, label in zip(texts, labels):
+        words.setdefault(label, []).extend(sequences(text.encode()))
+    languages = tuple(sorted(label for label, found in words.items() if found))
+    pools = [words[language] for language in languages]
     rng = np.random.default_rng(seed)
     size, k = 3 * HIDDEN, max(1, len(languages))
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     w = {"fx": draw(256, size), "bx": draw(256, size), "fh": draw(HIDDEN, size), "bh": draw(HIDDEN, size),
          "of": draw(HIDDEN, k), "ob": draw(HIDDEN, k), "o": np.zeros(k, np.float32)}
-    pools = [[s for t, label in zip(texts, labels) if label == language for s in sequences(t.encode())]
-             for language in languages]
-    if len(languages) < 2 or not all(pools):
+    if len(languages) < 2:
         return Network(languages, w)
     first = {name: np.zeros_like(v) for name, v in w.items()}
     second = {name: np.zeros_like(v) for name, v in w.items()}

@@ -11,7 +11,8 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from quayside.llm.language_id import UNDETERMINED, identify_languages
+from quayside.llm.language_id import UNDETERMINED, Identifier, identify_languages
+from quayside.llm.language_id import train as fit_languages
 from quayside.llm.license_scan import scan_licenses, train
 from quayside.llm.piece_encoding import PieceEncoder, encode_texts, read_vocabulary
 from quayside.llm.quality_rules import score_quality
@@ -111,6 +112,13 @@ def test_languages_are_told_apart(spark):
     assert got[300].lang_pred == got[301].lang_pred == UNDETERMINED and got[302].lang_pred == "en"
 
 
+def test_a_language_without_words_does_not_stop_the_others():
+    texts, labels = ["the house with they which"] * 5 + ["über nicht zwischen ich"] * 5 + [" ", ""], ["en"] * 5 + ["de"] * 5 + ["fr"] * 2
+    network = fit_languages(texts, labels)
+    assert network.languages == ("de", "en")
+    assert [found for found, _ in Identifier(network)(["they house", "ich nicht"])] == ["en", "de"]
+
+
 def test_licences_are_found_and_talk_about_them_is_not(spark):
     lines = ["Some words.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "",
              "He lost his driving license and the public asked for software.", None]
