@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-#: Documents that a model is fitted on, at most: those of smallest hashed id.
+#: Documents that a model is fitted on, at most, shared among the languages; each has one at least.
 MAX_TRAINING = 1500
 #: Longer words are cut into sequences of this many bytes.
 MAX_BYTES = 24
@@ -195,17 +195,43 @@ def _held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _training_sample(usable: DataFrame) -> list[Row]:
+    """Rows of ``usable(doc_id, text, lang)`` to learn from: in each language those of smallest hash.
+
+    Languages have equal shares of ``MAX_TRAINING``; what a rare one can't fill goes to the
+    others. Equal rows count once.
+    """
+    place = F.xxhash64("doc_id", "text")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(place).alias("n")).collect()
+    shares, bounds, left = {}, [], MAX_TRAINING
+    for turn, (lang, n) in enumerate(sorted(sizes, key=lambda r: (r.n, r.lang))):
+        shares[lang] = max(1, min(n, left // (len(sizes) - turn)))
+        left -= shares[lang]
+        # Hashes are spread evenly, so this bound leaves a few more rows than the share.
+        part = (1.5 * shares[lang] + 20) / max(1, n)
+        bounds.append((lang, min(2**63 - 1, int(part * 2**64) - 2**63)))
+    limits = usable.sparkSession.createDataFrame(bounds, "lang string, bound long")
+    near = (usable.join(F.broadcast(limits), "lang").where(place <= F.col("bound"))
+            .select("lang", place.alias("place"), "text").distinct().collect())
+    taken: Counter[str] = Counter()
+    sample = []
+    for row in sorted(near):
+        if taken[row.lang] < shares[row.lang]:
+            taken[row.lang] += 1
+            sample.append(row)
+    return sample
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labelled part of ``docs(doc_id, text, lang)`` and label all of it.
 
     Returns ``doc_id, held_out, lang_pred, score``. Every fourth document by hashed id is held
-    out and never learned from; so are rows with a null text or language. At most
-    ``MAX_TRAINING`` documents are learned from.
+    out and never learned from; so are rows without a language or without a letter in their
+    text. About ``MAX_TRAINING`` documents are learned from, some of every language.
     """
-    usable = docs.where(~_held_out(F.col("doc_id")) & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    ids = [r.doc_id for r in usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING).collect()]
-    sample = usable.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "lang").limit(2 * MAX_TRAINING).collect()
-    sample.sort(key=lambda r: (r.doc_id, r.text))
+    usable = (docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
+              .where(~_held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()))
+    sample = _training_sample(usable)
     network = train([r.text for r in sample], [r.lang for r in sample])
     return identify(docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "text"), network)
 

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from quayside.llm import language_id
 from quayside.llm.language_id import UNDETERMINED, Identifier, identify_languages
 from quayside.llm.language_id import train as fit_languages
 from quayside.llm.license_scan import scan_licenses, train
@@ -119,6 +120,15 @@ def test_a_language_without_words_does_not_stop_the_others():
     assert [found for found, _ in Identifier(network)(["they house", "ich nicht"])] == ["en", "de"]
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_TRAINING", 20)
+    rare = {7, 150, 290, 291, 292, 293}
+    rows = [(i, "über nicht zwischen ich" if i in rare else "the house with they which", "de" if i in rare else "en")
+            for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, " ", "fr")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in identify_languages(docs).collect() if r.lang_pred == "de"} == rare
+
+
 def test_licences_are_found_and_talk_about_them_is_not(spark):
     lines = ["Some words.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "",
              "He lost his driving license and the public asked for software.", None]
