@@ -19,8 +19,6 @@ from quayside.llm.quality_rules import score_quality
 from quayside.llm.source_mixing import mix_sources
 from quayside.llm.staging import selected, staged
 
-BLANKS = r"[\x20\x09-\x0D]+"
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -41,20 +39,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sources in their target proportions.
 
-    A document comes as often as the mix takes all of it; if the mix takes part of it once
-    more, a further row has that many of its first words. Documents not taken are absent.
+    Texts stay whole: a document comes as often as the mix takes all of it, and once more if
+    the mix takes at least half of it again. Documents not taken are absent.
     """
-    taken = (mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
+    copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5)
+    taken = (mix_sources(docs).select("doc_id", copies.alias("copies")).where("copies > 0")
              .dropDuplicates(["doc_id"]))
-    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    limit = (F.col("words") + 1 + F.col("text").rlike("^" + BLANKS).cast("int")).cast("int")
-    rest = F.element_at(F.split("text", BLANKS, limit), -1)
-    text = (F.when(F.col("words") == F.col("size"), F.col("text"))
-            .otherwise(F.expr("substring(text, 1, length(text) - length(rest))")))
     return (docs.join(taken, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
-            .withColumn("words", words).withColumn("rest", F.when(F.col("words") < F.col("size"), rest))
-            .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select(*docs.columns))
 
 

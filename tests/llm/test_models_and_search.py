@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quayside.llm import language_id
 from quayside.llm.language_id import UNDETERMINED, Identifier, identify_languages
 from quayside.llm.language_id import train as fit_languages
@@ -82,6 +83,16 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - target) <= 64 for s, target in targets.items())
 
 
+def test_mixed_documents_stay_whole(spark):
+    texts = [" ".join([f"w{i}"] * (50 + i)) for i in range(40)]
+    rows = [(i, text, "en", f"s{i % 9}", len(text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert mixed and {tuple(r) for r in mixed} <= set(rows)
+    times = Counter(r.doc_id for r in mixed)
+    assert all(abs(times[r.doc_id] * r.size - r.taken) <= r.size / 2 for r in mix_sources(docs).collect())
+
+
 def test_site_boilerplate_goes(spark):
     page = lambda i: f"<nav>Menu</nav><script>x='<p>'</script><p>Text <b>{i}</b></p><footer>Foot</footer>"
     rows = [(i, "http://A.example/x", page(i)) for i in range(5)] + [(9, "http://b.example", page(9)), (10, None, None)]
