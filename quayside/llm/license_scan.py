@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[a-z0-9]+(?:[.\-][a-z0-9]+)*"
+#: Family of notices that name no licence of the families listed.
 UNKNOWN = "unknown"
+#: Class of text that is no notice.
+ORDINARY = "ordinary"
 #: Share of a notice's distinct words that a paragraph must have.
 MIN_OVERLAP = 0.7
 #: Documents whose paragraphs serve as ordinary text in training: those of smallest hashed id.
@@ -27,6 +30,9 @@ VARIATIONS, PENALTY = 60, 1e-3
 
 #: Common short notices of each licence family, as projects print them.
 NOTICES: dict[str, tuple[str, ...]] = {
+    "all-rights-reserved": (
+        "All rights reserved.",
+    ),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License",
@@ -58,6 +64,15 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
     ),
+    UNKNOWN: (
+        "Licensed under",
+        "Released under license",
+        "Released under licence",
+        "Distributed under license",
+        "made available under the terms of the license",
+        "Permission to use, copy, modify, and distribute this software",
+        "This software is provided as is, without any express or implied warranty",
+    ),
 }
 #: Ordinary sentences that use the words of notices, made up for training.
 LOOKALIKES = (
@@ -66,12 +81,11 @@ LOOKALIKES = (
     "The new version of the software was released to the public in May.",
     "The work of the foundation is subject to general terms and conditions.",
     "A public license to sell food is required under the city rules.",
-    "All rights reserved.",
 )
 
 
 class LicenseModel(NamedTuple):
-    """Classes (``unknown`` last), their intercepts, n-gram weights and least probability.
+    """Classes (``ordinary`` last), their intercepts, n-gram weights and least probability.
 
     Each n-gram of the model has one of the ``telling`` words, which are rare in ordinary text.
     """
@@ -95,10 +109,10 @@ def train(ordinary: list[str], seed: int = 3) -> LicenseModel:
     """Fit the classifier; ``ordinary`` paragraphs that match a notice are left out.
 
     Notices are varied by cutting ends and by adding words around them. Half of the ordinary
-    paragraphs set the least probability: none of them may reach it with a licence family.
+    paragraphs set the least probability of being a notice: none of them may reach it.
     """
     rng = np.random.default_rng(seed)
-    families = (*NOTICES, UNKNOWN)
+    families = (*NOTICES, ORDINARY)
     notices = [set(_words(n)) for group in NOTICES.values() for n in group]
     plain = [w for w in map(_words, ordinary)
              if w and all(len(n.intersection(w)) < MIN_OVERLAP * len(n) for n in notices)]
@@ -143,7 +157,7 @@ def train(ordinary: list[str], seed: int = 3) -> LicenseModel:
         step = w - rate * (x.T @ error)
         w = np.sign(step) * np.maximum(np.abs(step) - rate * PENALTY, 0)
         b -= rate * error.sum(axis=0)
-    held_out = probabilities(features(plain[1::2]))[:, :-1] if len(plain) > 1 else np.zeros((1, 1))
+    held_out = 1 - probabilities(features(plain[1::2]))[:, -1] if len(plain) > 1 else np.zeros(1)
     used = np.flatnonzero(np.abs(w).max(axis=1) > 1e-6)
     return LicenseModel(families, tuple(map(float, b)),
                         {vocabulary[i]: tuple(map(float, w[i])) for i in used},
@@ -155,11 +169,12 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices in ``docs(doc_id, text)``, one row per line that has one.
 
     Returns ``doc_id, line, family, probability, overlap, notice``: the line's number from 0,
-    the likeliest family and its probability, the share of the closest notice's words found,
-    and the line. Lines that the model calls unknown, or that no notice of the family confirms,
-    are left out. Null and empty texts have no notices.
+    the likeliest family, the probability that it is a notice, the share of the closest notice's
+    words found, and the line. If no notice of that family confirms the line but the usual
+    wording of licences does, its family is ``unknown``; if neither does, it is left out. Null
+    and empty texts have no notices.
     """
-    # A text or line without a telling word has no n-gram of the model and is unknown.
+    # A text or line without a telling word has no n-gram of the model and is ordinary.
     telling = f"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, model.telling))})(?![a-z0-9])"
     lines = (docs.where(F.col("text").rlike(telling))
              .select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("line", "notice"))
@@ -175,19 +190,28 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
               .join(F.broadcast(weights), "gram").groupBy("doc_id", "line", "notice").agg(*sums))
     scores = [F.col(f"score_{i}") for i in range(len(sums))]
     best = F.greatest(*(F.struct(score.alias("score"), F.lit(family).alias("family"))
-                        for score, family in zip(scores, model.families)))
+                        for score, family in zip(scores[:-1], model.families)))
     predicted = (scored.select("doc_id", "line", "notice", best["family"].alias("family"),
-                               (F.exp(best["score"]) / reduce(add, map(F.exp, scores))).alias("probability"))
-                 .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.least)))
-
+                               (reduce(add, map(F.exp, scores[:-1])) / reduce(add, map(F.exp, scores)))
+                               .alias("probability"))
+                 .where(F.col("probability") >= model.least))
+
+    # A notice also needs a word that no other family uses, such as the licence's name.
+    used = {family: {w for n in group for w in _words(n)} for family, group in NOTICES.items()}
+    shared = {family: set().union(*(words for other, words in used.items() if other != family))
+              if family != UNKNOWN else set() for family in used}
     notices = docs.sparkSession.createDataFrame(
-        [(family, sorted(set(_words(n)))) for family, group in NOTICES.items() for n in group],
-        "family string, own array<string>")
-    found = F.size(F.array_intersect(F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0)), "own"))
-    return (predicted.join(F.broadcast(notices), "family")
-            .groupBy("doc_id", "line", "family", "probability", "notice")
-            .agg(F.max(found / F.size("own")).alias("overlap")).where(F.col("overlap") >= MIN_OVERLAP)
-            .select("doc_id", "line", "family", "probability", "overlap", "notice"))
+        [(family, sorted(set(_words(n))), sorted(set(_words(n)) - shared[family]))
+         for family, group in NOTICES.items() for n in group],
+        "of string, own array<string>, telling array<string>")
+    words = F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0))
+    found = F.when(F.arrays_overlap(words, "telling"), F.size(F.array_intersect(words, "own"))).otherwise(0)
+    # A notice of the predicted family comes before the wording of licences in general.
+    match = F.struct((F.col("of") == F.col("family")).alias("own_family"), (found / F.size("own")).alias("overlap"), "of")
+    return (predicted.join(F.broadcast(notices), F.col("of").isin(F.col("family"), F.lit(UNKNOWN)))
+            .withColumn("match", match).where(F.col("match.overlap") >= MIN_OVERLAP)
+            .groupBy("doc_id", "line", "probability", "notice").agg(F.max("match").alias("match"))
+            .select("doc_id", "line", F.col("match.of").alias("family"), "probability", "match.overlap", "notice"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,3 +147,13 @@ def test_licences_are_found_and_talk_about_them_is_not(spark):
     ordinary = ["The weather was fine that day.", "Numbers rose by four percent.", "Mit ihm kam der Regen."] * 20
     got = scan_licenses(docs, train(ordinary)).collect()
     assert {(r.doc_id, r.line, r.family) for r in got} == {(0, 1, "mit"), (1, 0, "apache")}
+
+
+def test_reserved_rights_and_unlisted_licences_are_found(spark):
+    lines = ["All rights reserved.", "Licensed under the Eclipse Public License 2.0.", "Released under the ISC License.",
+             "Licensed under the GNU Free Documentation License.", "All seats were reserved.",
+             "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0."]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    ordinary = ["The weather was fine that day.", "Numbers rose by four percent.", "Mit ihm kam der Regen."] * 20
+    assert {r.doc_id: r.family for r in scan_licenses(docs, train(ordinary)).collect()} == {
+        0: "all-rights-reserved", 1: "unknown", 2: "unknown", 3: "unknown", 5: "gpl", 6: "creative-commons"}
