@@ -14,7 +14,7 @@ from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = r"[a-z0-9]+(?:[.\-][a-z0-9]+)*"
@@ -27,6 +27,8 @@ MIN_OVERLAP = 0.7
 #: Documents whose paragraphs serve as ordinary text in training: those of smallest hashed id.
 MAX_TRAINING = 300
 VARIATIONS, PENALTY = 60, 1e-3
+#: Lines that a wrapped notice may run over.
+MAX_LINES = 4
 
 #: Common short notices of each licence family, as projects print them.
 NOTICES: dict[str, tuple[str, ...]] = {
@@ -166,19 +168,31 @@ def train(ordinary: list[str], seed: int = 3) -> LicenseModel:
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Licence notices in ``docs(doc_id, text)``, one row per line that has one.
+    """Licence notices in ``docs(doc_id, text)``, one row per line that has or begins one.
 
-    Returns ``doc_id, line, family, probability, overlap, notice``: the line's number from 0,
+    Lines are read alone and joined with those after them, up to ``MAX_LINES`` and not across
+    blank lines, so that a wrapped notice is found; the fewest lines that hold it are reported.
+    Returns ``doc_id, line, family, probability, overlap, notice``: the first line's number from 0,
     the likeliest family, the probability that it is a notice, the share of the closest notice's
-    words found, and the line. If no notice of that family confirms the line but the usual
-    wording of licences does, its family is ``unknown``; if neither does, it is left out. Null
-    and empty texts have no notices.
+    words found, and the lines. If no notice of that family confirms them but the usual wording
+    of licences does, the family is ``unknown``; if neither does, they are left out. Null and
+    empty texts have no notices.
     """
     # A text or line without a telling word has no n-gram of the model and is ordinary.
     telling = f"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, model.telling))})(?![a-z0-9])"
+    marked = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(
+        line.alias("text"), line.rlike(telling).alias("told"), (~line.rlike(r"[\p{L}\p{N}]")).alias("blank")))
+    runs = F.filter(F.transform("lines", lambda _, i: F.struct(
+        i.alias("line"), F.slice("lines", i + 1, F.lit(MAX_LINES)).alias("run"))),
+        lambda r: F.exists(r["run"], lambda line: line["told"]))
     lines = (docs.where(F.col("text").rlike(telling))
-             .select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("line", "notice"))
-             .where(F.col("notice").rlike(telling))
+             .select("doc_id", F.xxhash64("text").alias("doc"), marked.alias("lines"))
+             .select("doc_id", "doc", F.explode(runs).alias("r")).select("doc_id", "doc", "r.line", "r.run")
+             .withColumn("n", F.explode(F.sequence(F.lit(1), F.size("run"))))
+             .withColumn("run", F.slice("run", F.lit(1), F.col("n")))
+             .where(F.exists("run", lambda line: line["told"]) & ~F.exists("run", lambda line: line["blank"]))
+             .select("doc_id", "doc", "line", (F.col("line") + F.col("n") - 1).alias("last"),
+                     F.array_join("run.text", "\n").alias("notice"))
              .withColumn("words", F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0))))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))),
                        lambda a, b: F.concat(a, F.lit(" "), b))
@@ -186,12 +200,13 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         [(gram, list(values)) for gram, values in model.weights.items()], "gram string, weights array<double>")
     sums = [(F.sum(F.col("weights")[i]) + F.lit(start)).alias(f"score_{i}")
             for i, start in enumerate(model.intercepts)]
-    scored = (lines.select("doc_id", "line", "notice", F.explode(F.array_distinct(F.concat("words", pairs))).alias("gram"))
-              .join(F.broadcast(weights), "gram").groupBy("doc_id", "line", "notice").agg(*sums))
+    place = ["doc_id", "doc", "line", "last", "notice"]
+    scored = (lines.select(*place, F.explode(F.array_distinct(F.concat("words", pairs))).alias("gram"))
+              .join(F.broadcast(weights), "gram").groupBy(*place).agg(*sums))
     scores = [F.col(f"score_{i}") for i in range(len(sums))]
     best = F.greatest(*(F.struct(score.alias("score"), F.lit(family).alias("family"))
                         for score, family in zip(scores[:-1], model.families)))
-    predicted = (scored.select("doc_id", "line", "notice", best["family"].alias("family"),
+    predicted = (scored.select(*place, best["family"].alias("family"),
                                (reduce(add, map(F.exp, scores[:-1])) / reduce(add, map(F.exp, scores)))
                                .alias("probability"))
                  .where(F.col("probability") >= model.least))
@@ -205,13 +220,30 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
          for family, group in NOTICES.items() for n in group],
         "of string, own array<string>, telling array<string>")
     words = F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0))
-    found = F.when(F.arrays_overlap(words, "telling"), F.size(F.array_intersect(words, "own"))).otherwise(0)
+    shares = F.when(F.arrays_overlap(words, "telling"), F.size(F.array_intersect(words, "own"))).otherwise(0)
     # A notice of the predicted family comes before the wording of licences in general.
-    match = F.struct((F.col("of") == F.col("family")).alias("own_family"), (found / F.size("own")).alias("overlap"), "of")
-    return (predicted.join(F.broadcast(notices), F.col("of").isin(F.col("family"), F.lit(UNKNOWN)))
-            .withColumn("match", match).where(F.col("match.overlap") >= MIN_OVERLAP)
-            .groupBy("doc_id", "line", "probability", "notice").agg(F.max("match").alias("match"))
-            .select("doc_id", "line", F.col("match.of").alias("family"), "probability", "match.overlap", "notice"))
+    match = F.struct((F.col("of") == F.col("family")).alias("own_family"), (shares / F.size("own")).alias("overlap"), "of")
+    found = (predicted.join(F.broadcast(notices), F.col("of").isin(F.col("family"), F.lit(UNKNOWN)))
+             .withColumn("match", match).where(F.col("match.overlap") >= MIN_OVERLAP)
+             .groupBy(*place, "probability").agg(F.max("match").alias("match"))
+             .select(*place, F.col("match.of").alias("family"), "probability", "match.overlap"))
+    return _fewest_lines(found).select("doc_id", "line", "family", "probability", "overlap", "notice")
+
+
+def _fewest_lines(found: DataFrame) -> DataFrame:
+    """Of runs of lines that hold the same notice, the shortest, and of those the best match."""
+    near = Window.partitionBy("doc_id", "doc").orderBy("line").rangeBetween(1 - MAX_LINES, MAX_LINES - 1)
+    others = F.collect_list(F.struct("line", "last", "family", "overlap")).over(near)
+    line, last, family, overlap = map(F.col, ("line", "last", "family", "overlap"))
+    inside = lambda o: ((o["line"] >= line) & (o["last"] <= last) & (o["last"] - o["line"] < last - line)
+                        & ((o["family"] == family) | (family == UNKNOWN)))
+    better = lambda o: ((o["line"] <= last) & (o["last"] >= line)
+                        & (((family == UNKNOWN) & (o["family"] != UNKNOWN))
+                           | ((o["family"] == family) & ((o["overlap"] > overlap)
+                                                         | ((o["overlap"] == overlap) & (o["line"] < line))))))
+    for beaten in (inside, better):
+        found = found.withColumn("others", others).where(~F.exists("others", beaten)).drop("others")
+    return found
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,3 +157,13 @@ def test_reserved_rights_and_unlisted_licences_are_found(spark):
     ordinary = ["The weather was fine that day.", "Numbers rose by four percent.", "Mit ihm kam der Regen."] * 20
     assert {r.doc_id: r.family for r in scan_licenses(docs, train(ordinary)).collect()} == {
         0: "all-rights-reserved", 1: "unknown", 2: "unknown", 3: "unknown", 5: "gpl", 6: "creative-commons"}
+
+
+def test_wrapped_notices_are_found_once(spark):
+    texts = ["Some words.\nThis work is licensed under the GNU General\nPublic License, version 3.\nMore words.",
+             "Released under the MIT License.\nLicensed under the Apache License,\nVersion 2.0.\nAll rights reserved.",
+             "This work is licensed under the GNU\n\nGeneral talk about version 3."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ordinary = ["The weather was fine that day.", "Numbers rose by four percent.", "Mit ihm kam der Regen."] * 20
+    got = [(r.doc_id, r.line, r.family) for r in scan_licenses(docs, train(ordinary)).collect()]
+    assert sorted(got) == [(0, 1, "gpl"), (1, 0, "mit"), (1, 1, "apache"), (1, 3, "all-rights-reserved"), (2, 0, "unknown")]
