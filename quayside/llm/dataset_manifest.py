@@ -155,7 +155,7 @@ def dataset_manifest(docs: DataFrame, received_text: Column | None = None) -> Da
     top_levels = runs_by_level(subroots, "top")
     root = tree_roots(subroots, top_levels).first()
     no_steps = F.expr("cast(array() as array<struct<left: string, right: string>>)")
-    end = docs.sparkSession.range(1).select(F.lit(0).alias("tree"), no_steps.alias("above"))
+    end = docs.sparkSession.range(1).select(F.col("id").alias("tree"), no_steps.alias("above"))
     tops = staged(with_paths(subroots, top_levels, end).select(
         F.col("place").alias("tree"), F.col("path").alias("above"), F.col("hash").alias("subroot")), "tops")
 
