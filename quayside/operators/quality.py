@@ -17,6 +17,8 @@ from quayside.specs import (
     B_INGEST_DATE,
     B_INGESTION_TS,
     B_SOURCE_FILE,
+    BRONZE_LINEAGE,
+    FILE_COLUMNS,
     FILE_DATE,
     LANDED_AT,
     REASON,
@@ -38,12 +40,14 @@ def batch_label(file_date: Column) -> Column:
 def with_lineage(feed: DataFrame, spec: EntitySpec) -> DataFrame:
     """Landed feed rows to bronze shape: business columns as text plus four lineage columns.
 
-    Columns present in the feed are cast to string; nothing is trimmed or case-folded.
+    The spec's columns come first, then further ones of the feed. All are cast to string;
+    nothing is trimmed or case-folded. ``file_columns`` is kept if the feed has it.
     """
-    present = set(feed.columns)
-    business = [F.col(c).cast("string").alias(c) for c in spec.columns if c in present]
+    present = [c for c in feed.columns if c not in (SOURCE_FILE, LANDED_AT, FILE_DATE, FILE_COLUMNS)]
+    business = [c for c in spec.columns if c in present] + [c for c in present if c not in spec.columns]
     return feed.select(
-        *business,
+        *[F.col(f"`{c}`").cast("string").alias(c) for c in business],
+        *[c for c in feed.columns if c == FILE_COLUMNS],
         F.col(SOURCE_FILE).alias(B_SOURCE_FILE),
         F.col(LANDED_AT).alias(B_INGESTION_TS),
         F.col(FILE_DATE).alias(B_INGEST_DATE),
@@ -56,16 +60,29 @@ def label_bronze(bronze_rows: DataFrame, spec: EntitySpec) -> DataFrame:
     return bronze_rows.withColumn(REASON, first_failure(spec.bronze_rules()))
 
 
-def contract_check(bronze_rows: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Per batch: row_count, missing mandatory columns and whether the batch may be written.
+def contract_check(bronze_rows: DataFrame, spec: EntitySpec, expected: DataFrame | None = None
+                   ) -> DataFrame:
+    """Per batch: ``row_count``, ``columns`` (all that its files have), ``missing_columns`` (the
+    mandatory ones that one of its files lacks) and ``passed``, whether it may be written.
 
-    An empty batch or one lacking a mandatory column fails; extra columns pass.
+    An empty batch or one lacking a mandatory column fails; extra columns pass. A batch without
+    rows only appears if ``expected`` (``_batch_id``) names it.
     """
-    missing = sorted(set(spec.mandatory) - set(bronze_rows.columns))
-    missing_col = F.array(*[F.lit(c) for c in missing]) if missing \
-        else F.array().cast("array<string>")
-    return (bronze_rows.groupBy(B_BATCH_ID).agg(F.count(F.lit(1)).alias("row_count"))
-            .withColumn("missing_columns", missing_col)
+    mandatory = F.array(*map(F.lit, spec.mandatory))
+    if FILE_COLUMNS in bronze_rows.columns:
+        held = F.col(FILE_COLUMNS)
+    else:
+        held = F.array(*[F.lit(c) for c in bronze_rows.columns if c not in BRONZE_LINEAGE])
+    # One set of columns per distinct header: a few per batch.
+    checked = bronze_rows.groupBy(B_BATCH_ID).agg(
+        F.count(F.lit(1)).alias("row_count"), F.collect_set(held).alias("_headers"))
+    if expected is not None:
+        checked = expected.select(B_BATCH_ID).distinct().join(checked, B_BATCH_ID, "left").fillna(0, ["row_count"])
+    lacking = F.transform("_headers", lambda header: F.array_except(mandatory, header))
+    columns = lambda lists: F.coalesce(F.array_sort(F.array_distinct(F.flatten(lists))),
+                                       F.array().cast("array<string>"))
+    return (checked.select(B_BATCH_ID, "row_count", columns(F.col("_headers")).alias("columns"),
+                           columns(lacking).alias("missing_columns"))
             .withColumn("passed", (F.col("row_count") > 0) & (F.size("missing_columns") == 0)))
 
 

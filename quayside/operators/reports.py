@@ -34,17 +34,18 @@ def file_date_of(path: Column) -> Column:
     return parse_iso_date(F.regexp_extract(path, FILE_NAME, 2))
 
 
-def file_metrics(labelled: DataFrame, table_name: str) -> DataFrame:
-    """Per file: rows seen, ingested into bronze and quarantined (bronze-labelled rows)."""
+def file_metrics(labelled: DataFrame, table_name: str, *kept: str) -> DataFrame:
+    """Per file: rows seen, ingested into bronze and quarantined (bronze-labelled rows), and
+    the ``kept`` columns, of which every file has a single value."""
     bad = F.col(REASON).isNotNull()
-    return (labelled.groupBy(B_SOURCE_FILE, B_INGEST_DATE)
+    return (labelled.groupBy(B_SOURCE_FILE, B_INGEST_DATE, *kept)
             .agg(F.count(F.lit(1)).alias("source_rows"),
                  F.count_if(~bad).alias("ingested_rows"),
                  F.count_if(bad).alias("quarantined_rows"))
             .select(F.col(B_SOURCE_FILE).alias("source_file"),
                     F.lit(table_name).alias("table_name"),
                     F.col(B_INGEST_DATE).alias("file_date"),
-                    "source_rows", "ingested_rows", "quarantined_rows"))
+                    "source_rows", "ingested_rows", "quarantined_rows", *kept))
 
 
 def batch_metrics(file_metrics_df: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 schema registry, contract check, write verification, metrics and attempt records.
 
 All pending batches of one entity are ingested together, so the number of Spark jobs does
-not grow with the number of batches: the labelled rows are checkpointed once (a reliable
-checkpoint in the shared folder, so a lost executor never forces a re-read of the feed),
-then bronze, quarantine and metrics are written from that checkpoint.
+not grow with the number of batches. Labelling is a projection, so bronze, quarantine and the
+counts each read the landed rows with only the columns they need.
+
+A batch whose files lack a mandatory column is rejected whole; the others go on. New columns
+widen bronze and its quarantine, and are NULL in earlier rows. Every batch's own columns are
+recorded, so a change shows as drift.
 
 Rerun guards (kept apart on purpose):
 
@@ -27,15 +30,17 @@ from pyspark.sql import types as T
 
 from quayside.operators import reports
 from quayside.operators.monitoring import schema_drift
-from quayside.operators.quality import label_bronze, with_lineage
+from quayside.operators.quality import contract_check, label_bronze, with_lineage
 from quayside.plans import duckdb_sql
 from quayside.session import new_work_dir
 from quayside.sinks.tables import (
     append_evolving,
+    read_evolving,
     read_if_exists,
     read_or_empty,
     replace_batches,
     replace_partitions,
+    staged,
 )
 from quayside.sources.tables import read_feed
 from quayside.specs import (
@@ -43,9 +48,11 @@ from quayside.specs import (
     B_INGEST_DATE,
     B_INGESTION_TS,
     B_SOURCE_FILE,
+    BRONZE_LINEAGE,
     CUSTOMERS,
     DELIVERY_PARTNERS,
     ENTITIES,
+    FILE_COLUMNS,
     ORDER_ITEMS,
     ORDERS,
     REASON,
@@ -103,8 +110,11 @@ class BronzeOutcome:
     drift: DataFrame        # schema drift of the recorded schemas of this table
 
 
-def _bronze_schema(spec: EntitySpec) -> T.StructType:
-    fields = [T.StructField(c, T.StringType()) for c in spec.columns]
+def _bronze_schema(spec: EntitySpec, columns: list[str] | None = None) -> T.StructType:
+    """Bronze columns in their order; with ``columns``, of rows that have just these."""
+    business = spec.columns if columns is None else [
+        *[c for c in spec.columns if c in columns], *[c for c in columns if c not in spec.columns]]
+    fields = [T.StructField(c, T.StringType()) for c in business]
     fields += [T.StructField("_source_file", T.StringType()),
                T.StructField("_ingestion_ts", T.TimestampType()),
                T.StructField("_ingest_date", T.DateType()),
@@ -119,12 +129,13 @@ def _quarantine_schema(spec: EntitySpec) -> T.StructType:
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame:
-    return read_or_empty(spark, wh.bronze(spec.name), _bronze_schema(spec))
+    """Stored bronze rows, with every column that any batch brought."""
+    return read_evolving(spark, wh.bronze(spec.name), _bronze_schema(spec))
 
 
 def read_bronze_quarantine(spark: SparkSession, wh: Warehouse, spec: EntitySpec
                            ) -> DataFrame:
-    return read_or_empty(spark, wh.bronze_quarantine(spec.name), _quarantine_schema(spec))
+    return read_evolving(spark, wh.bronze_quarantine(spec.name), _quarantine_schema(spec))
 
 
 def schema_text(schema: T.StructType) -> str:
@@ -178,72 +189,74 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
         rows = (rows.join(F.broadcast(per_file), F.col(B_SOURCE_FILE) == F.col("_sf"), "left")
                 .withColumn(B_BATCH_ID, F.coalesce(F.col("_fbid"), F.col(B_BATCH_ID)))
                 .drop("_sf", "_fbid"))
-    missing = sorted(set(spec.mandatory) - set(rows.columns))
-
-    # Schema registry: taken after casts and lineage, before the contract check.
-    batches = rows.groupBy(B_BATCH_ID, B_INGEST_DATE).agg(
-        F.count(F.lit(1)).alias("row_count"), F.max(B_INGESTION_TS).alias("_landed"))
-    batches = batches.checkpoint()
-    record_schemas(batches.select(F.lit(spec.name).alias("table_name"),
-                                  F.lit(schema_text(rows.schema)).alias("schema_json"),
-                                  F.col("_landed").alias("detected_at"),
-                                  F.col(B_BATCH_ID).alias("batch_id")),
-                   wh.ledger("schema_registry"))
-
-    if missing:
-        return _record(spark, wh, spec, batches.withColumn("written_rows", F.lit(0))
-                       .withColumn("error", F.lit("missing columns: " + ", ".join(missing))),
-                       run_id, started)
-
-    labelled = label_bronze(rows, spec).checkpoint()
+    landed = rows.groupBy(B_BATCH_ID, B_INGEST_DATE).agg(F.max(B_INGESTION_TS).alias("_landed"))
+    # One row per batch: what it holds and whether it may be written.
+    found = contract_check(rows, spec).join(landed, B_BATCH_ID).collect()
+    record_schemas(spark.createDataFrame(
+        [(spec.name, schema_text(_bronze_schema(spec, r["columns"])), r["_landed"], r[B_BATCH_ID])
+         for r in found], REGISTRY_SCHEMA), wh.ledger("schema_registry"))
+    rejected = [r[B_BATCH_ID] for r in found if not r["passed"]]
+    accepted = [r[B_BATCH_ID] for r in found if r["passed"]]
+
+    labelled = label_bronze(_with_all(rows, spec), spec).drop(FILE_COLUMNS)
+    if rejected:
+        labelled = labelled.filter(~F.col(B_BATCH_ID).isin(rejected))
 
     bronze_path = wh.bronze(spec.name)
     existing = read_if_exists(spark, bronze_path, _bronze_schema(spec))
     good = labelled.filter(F.col(REASON).isNull()).drop(REASON)
     if existing is not None:
         # One row per file already stored in these batches, from their partitions only.
-        known = (existing.join(F.broadcast(batches.select(B_BATCH_ID)), B_BATCH_ID,
-                               "left_semi").select(B_SOURCE_FILE).distinct())
+        known = existing.filter(F.col(B_BATCH_ID).isin(accepted)).select(B_SOURCE_FILE).distinct()
         good = good.join(known, B_SOURCE_FILE, "left_anti")
     append_evolving(good, bronze_path, [B_BATCH_ID])
     if halt_after == "bronze":
         raise IngestHalt("stopped after the bronze write")
 
+    counts = _write_metrics(spark, wh, spec, labelled, started)
     bad = labelled.filter(F.col(REASON).isNotNull()).withColumn("quarantined_at", started)
-    replace_batches(bad, wh.bronze_quarantine(spec.name), B_BATCH_ID,
-                    [r[B_BATCH_ID] for r in batches.select(B_BATCH_ID).collect()])
+    replace_batches(bad, wh.bronze_quarantine(spec.name), B_BATCH_ID, accepted,
+                    [batch for batch, n in counts.items() if n])
 
     # Verify: recount what bronze holds for these batches after the write.
-    written = (read_bronze(spark, wh, spec)
-               .join(F.broadcast(batches.select(B_BATCH_ID)), B_BATCH_ID, "left_semi")
-               .groupBy(B_BATCH_ID).agg(F.count(F.lit(1)).alias("written_rows")))
-    checked = (batches.join(written, B_BATCH_ID, "left")
-               .withColumn("written_rows", F.coalesce(F.col("written_rows"), F.lit(0)))
-               .withColumn("error", F.when(F.col("written_rows") == 0,
-                                           F.lit("no rows written"))))
+    written = {r[B_BATCH_ID]: r["count"] for r in read_bronze(spark, wh, spec).filter(
+        F.col(B_BATCH_ID).isin(accepted)).groupBy(B_BATCH_ID).count().collect()}
+    checked = []
+    for r in found:
+        stored = written.get(r[B_BATCH_ID], 0)
+        error = ("missing columns: " + ", ".join(r["missing_columns"]) if r["missing_columns"]
+                 else None if stored else "no rows written")
+        checked.append((r[B_BATCH_ID], r[B_INGEST_DATE], r["row_count"], stored, error))
+    return _record(spark, wh, spec, spark.createDataFrame(
+        checked, f"{B_BATCH_ID} string, {B_INGEST_DATE} date, row_count long, written_rows long, error string"),
+        run_id, started)
 
-    _write_metrics(spark, wh, spec, labelled, started)
-    return _record(spark, wh, spec, checked, run_id, started)
+
+def _with_all(rows: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Add the mandatory columns that no row has: only batches that are rejected lack them."""
+    return rows.withColumns({c: F.lit(None).cast("string") for c in spec.mandatory if c not in rows.columns})
 
 
 def _write_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec,
-                   labelled: DataFrame, started) -> None:
+                   labelled: DataFrame, started) -> dict[str, int]:
+    """Add the counts of files that the ledger lacks; return quarantined rows per batch."""
     path = wh.ledger("bronze_file_metrics")
-    fm = (reports.file_metrics(labelled, spec.name)
-          .join(labelled.select(F.col(B_SOURCE_FILE).alias("source_file"),
-                                F.col(B_BATCH_ID).alias("batch_id")).distinct(),
-                "source_file")
-          .withColumn("ingestion_ts", started))
-    known = read_or_empty(spark, path, FILE_METRICS_SCHEMA)
-    new = fm.join(known.select("table_name", "source_file"), ["table_name", "source_file"],
-                  "left_anti").select(*FILE_METRICS_SCHEMA.names).checkpoint()
-    append_evolving(new, path)
-    batch_path = wh.ledger("bronze_batch_metrics")
+    with staged(reports.file_metrics(labelled, spec.name, B_BATCH_ID)
+                .withColumnRenamed(B_BATCH_ID, "batch_id").withColumn("ingestion_ts", started),
+                "file-metrics") as fm:
+        known = read_or_empty(spark, path, FILE_METRICS_SCHEMA)
+        new = fm.join(known.select("table_name", "source_file"), ["table_name", "source_file"],
+                      "left_anti").select(*FILE_METRICS_SCHEMA.names)
+        dates = [r["file_date"] for r in new.select("file_date").distinct().collect()]
+        append_evolving(new, path)
+        quarantined = {r["batch_id"]: r["n"] for r in fm.groupBy("batch_id").agg(
+            F.sum("quarantined_rows").alias("n")).collect()}
     totals = reports.batch_metrics(
-        read_or_empty(spark, path, FILE_METRICS_SCHEMA).filter(F.col("table_name") == spec.name)
-        .join(new.select("file_date").distinct(), "file_date", "left_semi"))
+        read_or_empty(spark, path, FILE_METRICS_SCHEMA)
+        .filter((F.col("table_name") == spec.name) & F.col("file_date").isin(dates)))
     # Totals of the dates touched are replaced: a file sent again changes them.
-    replace_partitions(totals, batch_path, ["table_name", "file_date"])
+    replace_partitions(totals, wh.ledger("bronze_batch_metrics"), ["table_name", "file_date"])
+    return quarantined
 
 
 def _record(spark: SparkSession, wh: Warehouse, spec: EntitySpec, checked: DataFrame,
@@ -303,10 +316,11 @@ def recover_file_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -
 
 def bronze_rows(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame:
     """Stored bronze and quarantine rows together, ``quarantine_reason`` NULL for bronze."""
-    cols = [*spec.columns, "_source_file", "_ingestion_ts", "_ingest_date", "_batch_id"]
-    good = read_bronze(spark, wh, spec).select(*cols, F.lit(None).cast("string").alias(REASON))
-    bad = read_bronze_quarantine(spark, wh, spec).select(*cols, REASON)
-    return good.unionByName(bad)
+    good, bad = read_bronze(spark, wh, spec), read_bronze_quarantine(spark, wh, spec).drop("quarantined_at")
+    both = good.withColumn(REASON, F.lit(None).cast("string")).unionByName(bad, allowMissingColumns=True)
+    return both.select(*spec.columns, *[c for c in both.columns
+                                        if c not in (*spec.columns, *BRONZE_LINEAGE, REASON)],
+                       B_SOURCE_FILE, B_INGESTION_TS, B_INGEST_DATE, B_BATCH_ID, REASON)
 
 
 def bronze_job(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:

@@ -1,4 +1,5 @@
-"""End-to-end jobs: landed feeds through bronze and silver into the gold marts.
+"""End-to-end jobs: CSV files into bronze, and landed feeds through bronze and silver into the
+gold marts.
 
 Bronze, silver and gold are written in that order into one warehouse. Silver reads only
 bronze batches whose ingest succeeded; a batch that fails its quality gate leaves silver,
@@ -8,14 +9,16 @@ published, one table per mart.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import marts
+from quayside.operators import ledger, marts
 from quayside.plans.bronze import (
     ATTEMPT_SCHEMA,
+    BronzeOutcome,
     Warehouse,
     ingest_bronze,
     read_bronze,
@@ -23,13 +26,38 @@ from quayside.plans.bronze import (
 from quayside.plans.silver import SilverRefine, empty_silver, read_silver, run_stamp
 from quayside.session import new_work_dir
 from quayside.sinks.tables import publish, read_or_empty
+from quayside.sources.landing import RECEIPT_SCHEMA, land_feeds, read_raw
 from quayside.sources.tables import read_feed, read_table
-from quayside.specs import B_BATCH_ID, ORDER_ITEMS, ORDERS, EntitySpec
+from quayside.specs import B_BATCH_ID, FILE_DATE, ORDER_ITEMS, ORDERS, EntitySpec
 
 MARTS = ("orders_summary", "restaurant_performance", "item_performance",
          "daily_business_summary", "customer_activity")
 
 
+def files_to_bronze(spark: SparkSession, wh: Warehouse, landing_root: str,
+                    specs: tuple[EntitySpec, ...], run_id: str, as_of: dt.datetime
+                    ) -> tuple[DataFrame, dict[str, BronzeOutcome]]:
+    """Land the CSV files under ``landing_root`` as raw Parquet, then ingest what bronze lacks.
+
+    Returns the landing outcomes and each ingested entity's bronze outcome. Raw dates without a
+    successful bronze batch are ingested, whichever run landed them, so a run that stopped in
+    between loses nothing and a rejected batch is tried again.
+    """
+    raw, tracker = f"{wh.root}/raw", wh.ledger("file_tracker")
+    landed = land_feeds(spark, landing_root, raw, tracker, None, as_of, wh.ledger("landing_runs"))
+    pending = ledger.pending_partitions(
+        read_or_empty(spark, tracker, RECEIPT_SCHEMA).filter(F.col("ingestion_status") == "SUCCESS").select(
+            F.col("source_name").alias("table_name"), F.col("file_date").cast("string").alias("partition_date")),
+        read_or_empty(spark, wh.ledger("batch_attempts"), ATTEMPT_SCHEMA)).collect()   # one row per date
+    outcomes = {}
+    for spec in specs:
+        dates = [dt.date.fromisoformat(r["partition_date"]) for r in pending if spec.name in r["tables"]]
+        if dates:
+            feed = read_raw(spark, raw, spec).filter(F.col(FILE_DATE).isin(dates))
+            outcomes[spec.name] = ingest_bronze(spark, wh, feed, spec, run_id, as_of)
+    return landed, outcomes
+
+
 def succeeded_bronze(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame:
     """Stored bronze rows of batches whose latest bronze attempt for this table succeeded."""
     attempts = read_or_empty(spark, wh.ledger("batch_attempts"), ATTEMPT_SCHEMA)

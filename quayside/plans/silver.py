@@ -247,9 +247,10 @@ class SilverRefine:
             F.col(B_BATCH_ID).alias("_bronze_batch_id"),
             F.col(B_INGESTION_TS).alias("_bronze_ingestion_ts"), B_SOURCE_FILE,
             F.lit(self.as_of).cast("timestamp").alias("_silver_quarantined_ts"))
-        replace_batches(quarantine, f"{self.wh.root}/silver_quarantine/{self.spec.name}",
-                        "_bronze_batch_id", ids)
         gate = self._gate_table(ids).checkpoint()
+        filled = [r[B_BATCH_ID] for r in gate.filter("quarantined_rows > 0").collect()]
+        replace_batches(quarantine, f"{self.wh.root}/silver_quarantine/{self.spec.name}",
+                        "_bronze_batch_id", ids, filled)
         per_batch = gate.select(
             B_BATCH_ID, F.col("rows_read").alias("_new_bronze_rows_read"),
             F.col("valid_rows").alias("_new_after_business_validation"),

@@ -2,43 +2,110 @@
 
 Plain Parquet has no MERGE or transaction log, so writes follow three patterns:
 
-* append (bronze, ledgers): new rows only; columns added later read as NULL on older rows;
+* append (bronze, ledgers): new rows only;
 * replace partitions (quarantine, stage checkpoints): dynamic partition overwrite of exactly
   the batches being written, so a rerun replaces its own batches and leaves others alone;
 * publish (gold marts, silver snapshots): a whole table written to its own path.
 
+A table may gain columns. Each write notes the columns it had in ``_columns`` beside the data,
+so :func:`read_evolving` knows them all without opening every file, and rows written before a
+column came read as NULL there.
+
 Tables are written under a root the caller chooses (normally under ``spark.checkpoint.dir``),
 so every executor can reach them and a lost executor's work is simply recomputed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import hashlib
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from quayside.session import new_work_dir
+
+
+def _path_on(spark: SparkSession, path: str) -> tuple:
+    """``path`` and its file system (any Hadoop-compatible store)."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
 def append_evolving(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows; new columns widen the table (read back with ``mergeSchema``)."""
+    """Append rows; new columns widen the table (see :func:`read_evolving`)."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _note_columns(df, path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    _note_columns(df, path)
+
+
+def _note_columns(df: DataFrame, path: str) -> None:
+    """Keep the columns of ``df`` in a small file of their own, once per set of columns."""
+    text = df.schema.json()
+    note, files = _path_on(df.sparkSession, f"{path}/_columns/{hashlib.sha256(text.encode()).hexdigest()}")
+    if not files.exists(note):
+        out = files.create(note, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+
+def noted_columns(spark: SparkSession, path: str) -> StructType:
+    """All columns that the table at ``path`` was ever written with, first noted first."""
+    folder, files = _path_on(spark, f"{path}/_columns")
+    columns: dict[str, object] = {}
+    if files.exists(folder):
+        for status in sorted(files.listStatus(folder), key=lambda s: (s.getModificationTime(), s.getPath().getName())):
+            stream = files.open(status.getPath())
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            for field in StructType.fromJson(json.loads(text)).fields:
+                known = columns.setdefault(field.name, field)
+                if known.dataType != field.dataType:
+                    raise ValueError(f"column {field.name} of {path} was written both as "
+                                     f"{known.dataType.simpleString()} and {field.dataType.simpleString()}")
+    return StructType(list(columns.values()))
+
+
+def read_evolving(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path`` with the columns of ``schema``, then all that it gained since."""
+    gained = [f for f in noted_columns(spark, path).fields if f.name not in schema.names]
+    return read_or_empty(spark, path, StructType(schema.fields + gained))
+
+
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written once to a work folder of its own, which is deleted afterwards."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder, files = _path_on(spark, path)
+        files.delete(folder, True)
+
 
+def replace_batches(df: DataFrame, path: str, column: str, batches: Iterable[str],
+                    filled: Iterable[str] | None = None) -> None:
+    """Replace exactly the partitions of ``batches``, also of those without rows in ``df``.
 
-def replace_batches(df: DataFrame, path: str, column: str, batches: Iterable[str]) -> None:
-    """Replace exactly the partitions of ``batches``, also of those without rows in ``df``."""
+    ``filled`` names the batches that have some; if the caller doesn't know, ``df`` tells."""
     replace_partitions(df, path, [column])
-    filled = {r[0] for r in df.select(column).distinct().collect()}   # one row per batch
-    for batch in set(batches) - filled:
+    if filled is None:
+        filled = [r[0] for r in df.select(column).distinct().collect()]   # one row per batch
+    for batch in set(batches) - set(filled):
         folder = f"{path}/{column}={batch}"
         if path_exists(df.sparkSession, folder):
             df.limit(0).drop(column).write.mode("overwrite").parquet(folder)
@@ -50,11 +117,9 @@ def publish(df: DataFrame, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-compatible store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists on its file system."""
+    place, files = _path_on(spark, path)
+    return bool(files.exists(place))
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None,

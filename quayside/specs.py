@@ -33,6 +33,8 @@ Rules = list[tuple[Column, str]]
 
 # Lineage column names of a landed feed and of bronze.
 SOURCE_FILE, FILE_DATE, LANDED_AT = "source_file", "file_date", "landed_at"
+# Optional in a landed feed: the columns that the row's own file had.
+FILE_COLUMNS = "file_columns"
 B_SOURCE_FILE, B_INGESTION_TS, B_INGEST_DATE, B_BATCH_ID = (
     "_source_file", "_ingestion_ts", "_ingest_date", "_batch_id")
 BRONZE_LINEAGE = (B_SOURCE_FILE, B_INGESTION_TS, B_INGEST_DATE, B_BATCH_ID)
