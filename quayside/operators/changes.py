@@ -66,7 +66,7 @@ def typed_silver_rows(winners: DataFrame, spec: EntitySpec, extra: Sequence[str]
 
 
 def apply_batches(stored: DataFrame | None, incoming: DataFrame, spec: EntitySpec,
-                  seq_col: str = SEQ) -> DataFrame:
+                  seq_col: str = SEQ, within: Sequence[str] = ()) -> DataFrame:
     """Classify ``incoming`` rows against the stored table and earlier incoming batches.
 
     ``stored`` is a typed silver table (or None for an empty one). ``incoming`` holds typed
@@ -74,8 +74,11 @@ def apply_batches(stored: DataFrame | None, incoming: DataFrame, spec: EntitySpe
     giving the batch order. Returns the union with ``operation`` (CURRENT for stored rows,
     else INSERT/UPDATE/STALE/LATE), ``stored_version`` (the version the row met, NULL for
     INSERT) and ``_is_final`` (the row the key holds after all batches).
+
+    ``within`` names columns of both that follow from the key, such as its bucket: rows are
+    then shuffled by these alone, and each task gets whole buckets.
     """
-    keys = list(spec.keys)
+    keys = [*within, *spec.keys]
     rows = incoming
     if stored is not None:
         base = stored.select(*[F.col(c) for c in incoming.columns if c != seq_col
@@ -85,6 +88,8 @@ def apply_batches(stored: DataFrame | None, incoming: DataFrame, spec: EntitySpe
             base = base.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
         base = base.withColumn(seq_col, F.lit(None).cast(incoming.schema[seq_col].dataType))
         rows = base.select(*incoming.columns).unionByName(incoming)
+    if within:
+        rows = rows.repartition(*within)
     is_base = F.col(seq_col).isNull()
     by_key = Window.partitionBy(*keys).orderBy(F.col(seq_col).asc_nulls_first())
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)

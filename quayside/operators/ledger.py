@@ -8,7 +8,7 @@ Collected lists are bounded by the number of entities (five tables per batch).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUCCESS, PARTIAL, FAILED = "SUCCESS", "PARTIAL_SUCCESS", "FAILED"
@@ -59,8 +59,9 @@ def latest_attempts(attempts: DataFrame, group: list[str]) -> DataFrame:
 
 
 def status_of(succeeded: Column, total: Column) -> Column:
-    """SUCCESS when every table succeeded, PARTIAL_SUCCESS when some did, else FAILED."""
-    return (F.when(succeeded == total, F.lit(SUCCESS))
+    """SUCCESS when every table succeeded, PARTIAL_SUCCESS when some did, else FAILED; a batch
+    of which no table was processed has failed."""
+    return (F.when((succeeded == total) & (total > 0), F.lit(SUCCESS))
             .when(succeeded > 0, F.lit(PARTIAL))
             .otherwise(F.lit(FAILED)))
 
@@ -143,22 +144,36 @@ def batch_state_upsert(metrics: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
-def apply_status_updates(ledger: DataFrame, updates: DataFrame, keys: list[str]
-                         ) -> DataFrame:
-    """Keyed partial updates: every non-NULL column of ``updates`` overwrites the ledger's
-    value on matching keys; other rows and columns are kept."""
-    u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in updates.columns
-                                if c not in keys])
-    joined = ledger.join(u, keys, "left")
-    cols = []
-    for c in ledger.columns:
-        if c in keys:
-            cols.append(F.col(c))
-        elif f"_u_{c}" in joined.columns:
-            cols.append(F.coalesce(F.col(f"_u_{c}"), F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
+def finish_requests(metrics: DataFrame, requests: DataFrame) -> DataFrame:
+    """Decide which ``requests`` (``requested_at, run_id, batch_id, source_name``) may finish
+    their batch: those of the run that has it STARTED.
+
+    Returns the requests with ``applied`` and ``processing_time_seconds``, whole seconds since
+    the start, NULL if refused. If a run asks several times, its first request counts.
+    """
+    keys = ["batch_id", "source_name"]
+    started = metrics.filter(F.col("status") == "STARTED").select(
+        *keys, "run_id", F.col("processed_at").alias("_since"))
+    turn = F.row_number().over(Window.partitionBy(*keys, "run_id").orderBy("requested_at"))
+    joined = requests.withColumn("_turn", turn).join(started, [*keys, "run_id"], "left")
+    applied = F.col("_since").isNotNull() & (F.col("_turn") == 1)
+    seconds = F.unix_micros("requested_at") - F.unix_micros("_since")
+    return joined.select("requested_at", "run_id", *keys, applied.alias("applied"),
+                         F.when(applied, F.floor(seconds / 1_000_000).cast("double"))
+                         .alias("processing_time_seconds"))
+
+
+def with_finished(metrics: DataFrame, answers: DataFrame) -> DataFrame:
+    """The metrics ledger after the applied requests: SUCCESS, at the last phase, with their
+    seconds. Refused requests change nothing."""
+    keys = ["batch_id", "source_name"]
+    done = answers.filter("applied").select(*keys, F.col("processing_time_seconds").alias("_seconds"))
+    finished = F.col("_seconds").isNotNull()
+    changed = {"status": F.lit(SUCCESS), "last_completed_phase": F.lit(f"PHASE_{LAST_PHASE}"),
+               "processing_time_seconds": F.col("_seconds")}
+    return metrics.join(done, keys, "left").select(
+        *[F.when(finished, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c
+          for c in metrics.columns])
 
 
 def run_summary(attempts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from quayside.plans.bronze import (
     ingest_bronze,
     read_bronze,
 )
-from quayside.plans.silver import SilverRefine, empty_silver, read_silver, run_stamp
+from quayside.plans.silver import SilverRefine, empty_silver, metrics_view, read_silver, run_stamp
 from quayside.session import new_work_dir
 from quayside.sinks.tables import publish, read_or_empty
 from quayside.sources.landing import RECEIPT_SCHEMA, land_feeds, read_raw
@@ -58,17 +58,21 @@ def files_to_bronze(spark: SparkSession, wh: Warehouse, landing_root: str,
     return landed, outcomes
 
 
-def succeeded_bronze(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame:
-    """Stored bronze rows of batches whose latest bronze attempt for this table succeeded."""
+def refine_bronze(spark: SparkSession, wh: Warehouse, spec: EntitySpec, settings: DataFrame,
+                  run_id: str, as_of: dt.datetime) -> None:
+    """Take to silver the stored bronze batches whose latest bronze attempt succeeded and that
+    silver hasn't finished. The ledgers name them, so other batches' rows aren't read."""
     attempts = read_or_empty(spark, wh.ledger("batch_attempts"), ATTEMPT_SCHEMA)
-    latest = (attempts.filter((F.col("layer") == "bronze")
-                              & (F.col("table_name") == spec.name))
+    latest = (attempts.filter((F.col("layer") == "bronze") & (F.col("table_name") == spec.name))
               .groupBy("batch_id")
-              .agg(F.max_by("status", F.struct("attempt", "start_time")).alias("status")))
-    ok = latest.filter(F.col("status") == "SUCCESS").select(
-        F.col("batch_id").alias(B_BATCH_ID))
-    # One row per batch date: a bounded broadcast.
-    return read_bronze(spark, wh, spec).join(F.broadcast(ok), B_BATCH_ID, "left_semi")
+              .agg(F.max_by(F.struct("status", "partition_date"), F.struct("attempt", "start_time")).alias("last")))
+    done = metrics_view(spark, wh).filter(
+        (F.col("source_name") == spec.name) & (F.col("status") == "SUCCESS")).select("batch_id")
+    due = (latest.filter("last.status = 'SUCCESS'").join(done, "batch_id", "left_anti")
+           .select("last.partition_date", "batch_id").collect())      # one row per batch
+    if due:
+        rows = read_bronze(spark, wh, spec).filter(F.col(B_BATCH_ID).isin([r["batch_id"] for r in due]))
+        SilverRefine(spark, wh, spec, settings, run_id, as_of).run(rows, batches=[tuple(r) for r in due])
 
 
 def refresh_gold(spark: SparkSession, wh: Warehouse, orders: DataFrame, items: DataFrame
@@ -96,8 +100,7 @@ def run_pipeline(spark: SparkSession, wh: Warehouse, tables_dir: str,
     for spec in specs:
         ingest_bronze(spark, wh, read_feed(spark, tables_dir, spec), spec, run_id, as_of)
     for spec in specs:
-        SilverRefine(spark, wh, spec, settings, run_id, as_of).run(
-            succeeded_bronze(spark, wh, spec))
+        refine_bronze(spark, wh, spec, settings, run_id, as_of)
     orders = read_silver(spark, wh, ORDERS)
     items = read_silver(spark, wh, ORDER_ITEMS)
     orders = orders if orders is not None else empty_silver(spark, ORDERS)

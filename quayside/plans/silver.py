@@ -6,15 +6,17 @@ Phases (numbers as recorded in the metrics ledger):
 5. gate      - count read/valid/quarantined per batch, replace the batch's quarantine,
                decide the gate against the newest threshold;
 6. dedup     - keep the newest valid row per key and batch; stage checkpoint;
-7. classify  - INSERT / UPDATE / STALE / LATE against the stored table; counts;
-8. merge     - publish the new snapshot and commit it;
+7. classify  - INSERT / UPDATE / STALE / LATE against the stored table; counts. Only the
+               buckets that the batch's keys fall into are read, and written anew beside them;
+8. merge     - commit the new buckets;
 9. finish    - status SUCCESS and elapsed time.
 
 All pending batches of an entity go through the phases together (a daily run has one,
 a backfill many), so the job's cost in Spark jobs does not grow with the number of
 batches. Every phase reads the previous phase's checkpoint and replaces its own output per
 batch, so rerunning any phase is harmless: a stopped run restarts at the phase after the
-last recorded one and ends with the same tables as an uninterrupted run.
+last recorded one and ends with the same tables as an uninterrupted run. The gate is decided
+once: a batch that passed it goes on, whatever the threshold becomes meanwhile.
 
 The metrics ledger is append-only: each phase appends the full current row per batch and
 the ledger's view is the newest row per (batch, source).
@@ -24,7 +26,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,6 @@ from quayside.operators.changes import (
     change_counts,
     changes_of,
     latest_per_key,
-    silver_columns,
-    snapshot_of,
     typed_silver_rows,
 )
 from quayside.operators.ledger import batch_progress
@@ -48,7 +47,8 @@ from quayside.plans.bronze import Warehouse
 from quayside.plans.replay import bronze_labelled, threshold_for
 from quayside.session import new_work_dir
 from quayside.sources.tables import read_feed, read_table
-from quayside.sinks.tables import append_evolving, publish, read_if_exists, read_or_empty
+from quayside.sinks.buckets import BUCKET, BucketedTable
+from quayside.sinks.tables import append_evolving, read_if_exists, read_or_empty
 from quayside.sinks.tables import replace_batches, replace_partitions
 from quayside.specs import (
     B_BATCH_ID,
@@ -77,12 +77,6 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("last_completed_phase", T.StringType()),
     T.StructField("_event", T.LongType())])
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("snapshot", T.StringType()),
-    T.StructField("batches", T.ArrayType(T.StringType())),
-    T.StructField("seq_max", T.StringType()), T.StructField("_event", T.LongType())])
-
-
 class PhaseHalt(Exception):
     """Raised when a run was asked to stop after a given phase."""
 
@@ -90,7 +84,6 @@ class PhaseHalt(Exception):
 @dataclass(frozen=True)
 class SilverOutcome:
     gate: DataFrame         # per batch: counts, threshold, passed
-    snapshot_path: str | None
 
 
 def metrics_view(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -103,21 +96,17 @@ def metrics_view(spark: SparkSession, wh: Warehouse) -> DataFrame:
                     *[f"m.{c}" for c in METRICS_SCHEMA.names[3:-1]]))
 
 
+def silver_table(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> BucketedTable:
+    return BucketedTable(spark, wh.silver(spec.name), spec.keys, empty_silver(spark, spec).schema)
+
+
 def current_snapshot(spark: SparkSession, wh: Warehouse, spec: EntitySpec,
                      excluding: list[str] | None = None) -> DataFrame | None:
-    """The snapshot committed last, whatever its batches' dates, ignoring commits that contain any of ``excluding``
+    """The silver table as committed last, ignoring commits that contain any of ``excluding``
     (so a rerun of a group never reads its own output)."""
-    commits = read_if_exists(spark, f"{wh.silver(spec.name)}/_commits", COMMIT_SCHEMA)
-    if commits is None:
-        return None
-    if excluding:
-        clash = F.arrays_overlap(F.col("batches"), F.array(*[F.lit(b) for b in excluding]))
-        commits = commits.filter(~clash)
-    # Commits are one row per run: a handful of rows, read on the driver.
-    top = commits.orderBy(F.col("_event").desc()).limit(1).collect()
-    if not top:
-        return None
-    return spark.read.parquet(top[0]["snapshot"])
+    table = silver_table(spark, wh, spec)
+    commit = table.current(excluding or ())
+    return table.read(commit) if commit else None
 
 
 def read_silver(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame | None:
@@ -135,6 +124,8 @@ class SilverRefine:
         self.halt_after = halt_after
         self.held_to = held_to or {}    # thresholds of single batches, before the setting
         self.stage = f"{wh.root}/stage/{spec.name}"
+        self.table = silver_table(spark, wh, spec)
+        self.passed_before: list[str] = []
         self.started = time.time()
 
     # -- ledger ------------------------------------------------------------------------------
@@ -175,20 +166,21 @@ class SilverRefine:
             raise PhaseHalt(f"stopped after phase {phase}")
 
     # -- phases ------------------------------------------------------------------------------
-    def run(self, bronze: DataFrame, seq_col: str = B_INGEST_DATE) -> SilverOutcome:
-        """Refine the bronze-valid rows in ``bronze`` (any number of batches);
-        ``seq_col`` orders the batches."""
+    def run(self, bronze: DataFrame, seq_col: str = B_INGEST_DATE,
+            batches: list[tuple[str, str]] | None = None) -> SilverOutcome:
+        """Refine the bronze-valid rows in ``bronze`` (any number of batches); ``seq_col``
+        orders the batches. ``batches`` lists the ``(sequence, batch id)`` that it holds, if a
+        ledger tells; otherwise the rows are read for it."""
         rows = bronze.withColumn(SEQ, F.col(seq_col).cast("string"))
-        batches = rows.select(B_BATCH_ID, SEQ).distinct().collect()   # one row per batch
+        if batches is None:
+            batches = [(r[SEQ], r[B_BATCH_ID]) for r in rows.select(B_BATCH_ID, SEQ).distinct().collect()]
         progress = {r["batch_id"]: r for r in batch_progress(metrics_view(self.spark, self.wh)
                     .filter(F.col("source_name") == self.spec.name)).collect()}
-        todo = sorted((r[SEQ], r[B_BATCH_ID]) for r in batches
-                      if not (r[B_BATCH_ID] in progress
-                              and progress[r[B_BATCH_ID]]["already_processed"]))
-        ids = [b for _, b in todo]
+        ids = [b for _, b in sorted(batches) if not (b in progress and progress[b]["already_processed"])]
         if not ids:
-            return SilverOutcome(self._gate_table(ids), None)
+            return SilverOutcome(self._gate_table(ids))
         due = {b: progress[b]["next_phase"] if b in progress else 4 for b in ids}
+        self.passed_before = [b for b in ids if due[b] > 5]
 
         def at(phase: int, among: list[str]) -> list[str]:
             """The batches that haven't completed ``phase`` yet: each resumes at its own."""
@@ -200,13 +192,11 @@ class SilverRefine:
             self._gate(to_gate)
         passed = [r[B_BATCH_ID] for r in self._gate_table(ids).filter("passed").collect()]
         self._dedup(at(6, passed))
-        to_merge = at(8, passed)
-        if at(7, passed):
-            # A batch's changes depend on the others merged with it.
-            self._classify(to_merge)
-        path = self._merge(to_merge, todo)
+        # A batch's changes depend on the others merged with it, so both steps take them all.
+        if to_merge := at(8, passed):
+            self._merge(to_merge, *self._classify(to_merge))
         self._finish(passed)
-        return SilverOutcome(self._gate_table(ids), path)
+        return SilverOutcome(self._gate_table(ids))
 
     def _stage(self, name: str, ids: list[str]) -> DataFrame:
         return (self.spark.read.parquet(f"{self.stage}/{name}")
@@ -221,7 +211,8 @@ class SilverRefine:
         return self.spark.createDataFrame([(b,) for b in ids], f"{B_BATCH_ID} string")
 
     def _gate_table(self, ids: list[str]) -> DataFrame:
-        """Per batch gate decision from the labelled checkpoint."""
+        """Per batch gate decision from the labelled checkpoint. A batch that passed in an
+        earlier run has passed."""
         threshold = threshold_for(self.settings, self.spec).select("threshold_pct").scalar()
         if not ids:
             labelled = self.spark.createDataFrame([], f"{B_BATCH_ID} string, {REASON} string")
@@ -236,8 +227,8 @@ class SilverRefine:
             own = F.create_map(*[F.lit(x) for pair in self.held_to.items() for x in pair])
             threshold = F.coalesce(F.try_element_at(own, F.col(B_BATCH_ID)), threshold)
         return counts.withColumn("threshold_pct", threshold).withColumn(
-            "passed", F.coalesce(~(bad * 100 > F.col("threshold_pct").cast("long") * read),
-                                 F.lit(False)))
+            "passed", F.col(B_BATCH_ID).isin(self.passed_before)
+            | F.coalesce(~(bad * 100 > F.col("threshold_pct").cast("long") * read), F.lit(False)))
 
     def _gate(self, ids: list[str]) -> None:
         labelled = self._stage("labelled", ids)
@@ -271,21 +262,20 @@ class SilverRefine:
                       .agg(F.count(F.lit(1)).alias("_new_deduplicated_rows")))
             self._record(self._ids_frame(passed).join(counts, B_BATCH_ID, "left"), 6)
 
-    def _typed(self, passed: list[str]) -> DataFrame:
-        return typed_silver_rows(self._stage("deduplicated", passed), self.spec,
-                                 extra=[B_BATCH_ID, SEQ])
-
-    def _applied(self, passed: list[str]) -> DataFrame:
-        stored = current_snapshot(self.spark, self.wh, self.spec, excluding=passed)
-        typed = self._typed(passed)
-        if stored is not None:
-            stored = stored.select(*silver_columns(self.spec))
-        return apply_batches(stored, typed, self.spec)
-
-    def _classify(self, passed: list[str]) -> None:
-        if not passed:
-            return
-        changes = changes_of(self._applied(passed)).select(
+    def _classify(self, passed: list[str]) -> tuple[T.Row | None, str, int]:
+        """Apply the batches to the buckets that they touch. Returns what a commit needs: the
+        commit built on, the folder of the new buckets and the number of buckets."""
+        typed = typed_silver_rows(self._stage("deduplicated", passed), self.spec, extra=[B_BATCH_ID, SEQ])
+        base = self.table.current(excluding=passed)
+        n_buckets = self.table.layout(base, typed.count())
+        typed = typed.withColumn(BUCKET, self.table.bucket(n_buckets))
+        touched = None      # a new layout rewrites all
+        if base and base["n_buckets"] == n_buckets:
+            touched = [r[BUCKET] for r in typed.select(BUCKET).distinct().collect()]
+        stored = self.table.read(base, touched).withColumn(BUCKET, self.table.bucket(n_buckets))
+        folder = self.table.write(apply_batches(stored, typed, self.spec, within=[BUCKET]))
+
+        changes = changes_of(self.spark.read.parquet(f"{self.table.root}/{folder}")).select(
             B_BATCH_ID, *self.spec.keys, F.col("updated_at").alias(VERSION),
             "stored_version", OPERATION)
         replace_partitions(changes, f"{self.stage}/classified", [B_BATCH_ID])
@@ -294,20 +284,11 @@ class SilverRefine:
             "inserted_rows", "updated_rows", "stale_rows", "late_rows")])
         self._record(self._ids_frame(passed).join(renamed, B_BATCH_ID, "left")
                      .fillna(0), 7)
+        return base, folder, n_buckets
 
-    def _merge(self, passed: list[str], todo: list[tuple[str, str]]) -> str | None:
-        if not passed:
-            return None
-        snapshot = snapshot_of(self._applied(passed), self.spec)
-        last_seq, last_batch = todo[-1]
-        # A path of its own: a retry never writes over the snapshot that it reads.
-        path = f"{self.wh.silver(self.spec.name)}/snapshots/{last_batch}-{uuid.uuid4().hex[:8]}"
-        publish(snapshot, path)
-        commit = self.spark.createDataFrame(
-            [(path, passed, last_seq, time.time_ns())], COMMIT_SCHEMA)
-        append_evolving(commit, f"{self.wh.silver(self.spec.name)}/_commits")
+    def _merge(self, passed: list[str], base: T.Row | None, folder: str, n_buckets: int) -> None:
+        self.table.commit(base, folder, n_buckets, passed)
         self._record(self._ids_frame(passed), 8)
-        return path
 
     def _finish(self, passed: list[str]) -> None:
         if passed:

@@ -1,11 +1,12 @@
 """Writing and reading the pipeline's Parquet tables.
 
-Plain Parquet has no MERGE or transaction log, so writes follow three patterns:
+Plain Parquet has no MERGE or transaction log, so writes follow four patterns:
 
 * append (bronze, ledgers): new rows only;
 * replace partitions (quarantine, stage checkpoints): dynamic partition overwrite of exactly
   the batches being written, so a rerun replaces its own batches and leaves others alone;
-* publish (gold marts, silver snapshots): a whole table written to its own path.
+* publish (gold marts): a whole table written to its own path;
+* update (the ledger that runs share): numbered versions, so that of two runs one comes first.
 
 A table may gain columns. Each write notes the columns it had in ``_columns`` beside the data,
 so :func:`read_evolving` knows them all without opening every file, and rows written before a
@@ -19,15 +20,20 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from quayside.session import new_work_dir
 
+T = TypeVar("T")
+
 
 def _path_on(spark: SparkSession, path: str) -> tuple:
     """``path`` and its file system (any Hadoop-compatible store)."""
@@ -67,10 +73,7 @@ def noted_columns(spark: SparkSession, path: str) -> StructType:
     columns: dict[str, object] = {}
     if files.exists(folder):
         for status in sorted(files.listStatus(folder), key=lambda s: (s.getModificationTime(), s.getPath().getName())):
-            stream = files.open(status.getPath())
-            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            stream.close()
-            for field in StructType.fromJson(json.loads(text)).fields:
+            for field in StructType.fromJson(json.loads(_text_of(spark, files, status.getPath()))).fields:
                 known = columns.setdefault(field.name, field)
                 if known.dataType != field.dataType:
                     raise ValueError(f"column {field.name} of {path} was written both as "
@@ -116,6 +119,51 @@ def publish(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def update_table(spark: SparkSession, path: str, change: Callable[[DataFrame | None], tuple[DataFrame, T]]) -> T:
+    """Replace the table at ``path`` by what ``change`` makes of it, as if no one else wrote.
+
+    ``change`` gets the current table (None at first) and returns the new one and an answer,
+    which is returned. Versions are numbered, and a number can be taken only once. If another
+    run took it meanwhile, its version is read and ``change`` decides again.
+    """
+    while True:
+        number, current = _current_version(spark, path)
+        table, answer = change(spark.read.parquet(current) if current else None)
+        data = f"{path}/data/{uuid.uuid4().hex}"
+        table.write.parquet(data)
+        note, files = _path_on(spark, f"{path}/_versions/{number + 1:010d}")
+        try:
+            out = files.create(note, False)
+        except Py4JJavaError as exc:
+            if not files.exists(note):
+                raise exc
+            continue
+        out.write(bytearray(data.encode()))
+        out.close()
+        return answer
+
+
+def _current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    folder, files = _path_on(spark, f"{path}/_versions")
+    if not files.exists(folder):
+        return 0, None
+    last = max(files.listStatus(folder), key=lambda s: s.getPath().getName()).getPath()
+    return int(last.getName()), _text_of(spark, files, last)
+
+
+def read_updated(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that :func:`update_table` keeps at ``path``."""
+    _, current = _current_version(spark, path)
+    return spark.read.parquet(current) if current else None
+
+
+def _text_of(spark: SparkSession, files, place) -> str:
+    stream = files.open(place)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     place, files = _path_on(spark, path)

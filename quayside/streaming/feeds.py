@@ -20,19 +20,19 @@ Silver is the state, so no watermark or state store is needed.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.operators.changes import OPERATION
+from quayside.operators.marts import orders_summary
 from quayside.plans.bronze import Warehouse, ingest_bronze, read_bronze
 from quayside.plans.silver import SilverRefine, current_snapshot
 from quayside.sinks.tables import publish, read_if_exists
 from quayside.specs import B_BATCH_ID, FILE_DATE, LANDED_AT, ORDERS, SOURCE_FILE, EntitySpec
 
-MONEY = "decimal(38,10)"
-
 
 def feed_schema(spec: EntitySpec) -> T.StructType:
     """Schema of landed feed files of one entity (business text plus file columns)."""
@@ -103,7 +103,8 @@ def run_order_silver_stream(spark: SparkSession, folder: str, wh: Warehouse,
         rows = (read_bronze(spark, wh, spec).filter(F.col(B_BATCH_ID).isin(ids))
                 .withColumn("_seq", F.regexp_extract(B_BATCH_ID, SEQ_PATTERN, 1)))
         before = current_snapshot(spark, wh, spec, excluding=ids)
-        SilverRefine(spark, wh, spec, settings, run_id, now).run(rows, seq_col="_seq")
+        SilverRefine(spark, wh, spec, settings, run_id, now).run(
+            rows, seq_col="_seq", batches=[(re.search(SEQ_PATTERN, b)[1], b) for b in ids])
         update_daily_totals(spark, wh, ids, epoch_id, before)
 
     (file_stream(spark, folder, spec, files_per_trigger).writeStream.foreachBatch(process)
@@ -132,39 +133,26 @@ def daily_totals(spark: SparkSession, wh: Warehouse, below: str | None = None
 
 def update_daily_totals(spark: SparkSession, wh: Warehouse, batch_ids: list[str],
                         epoch_id: int, before: DataFrame | None) -> None:
-    """Apply one micro-batch's silver changes to the per-date totals: inserted orders add
-    to their date, replaced orders move their count and amount from the old row's date to
-    the new one's. The new version is written under the micro-batch number, so a replayed
-    micro-batch rewrites the same version."""
-    stage = f"{wh.root}/stage/{ORDERS.name}/classified"
-    changed = (spark.read.parquet(stage).filter(F.col(B_BATCH_ID).isin(batch_ids))
-               .filter(F.col(OPERATION).isin("INSERT", "UPDATE"))
-               .select("order_id").distinct())
+    """Total anew the dates on which the micro-batch changed an order, or from which it moved
+    one; other dates keep their totals. The new version is written under the micro-batch
+    number, so a replayed micro-batch rewrites the same version. If the quality gate held all
+    of its files back, nothing changes."""
+    stage = read_if_exists(spark, f"{wh.root}/stage/{ORDERS.name}/classified")
     after = current_snapshot(spark, wh, ORDERS)
-    parts = []
-    if after is not None:
-        parts.append(after.join(changed, "order_id", "left_semi")
-                     .select("order_date", F.lit(1).alias("n"),
-                             F.col("amount").cast(MONEY).alias("amt")))
+    if stage is None or after is None:
+        return
+    changed = (stage.filter(F.col(B_BATCH_ID).isin(batch_ids) & F.col(OPERATION).isin("INSERT", "UPDATE"))
+               .select("order_id").distinct())
+    dates = after.join(changed, "order_id", "left_semi").select("order_date")
     if before is not None:
-        parts.append(before.join(changed, "order_id", "left_semi")
-                     .select("order_date", F.lit(-1).alias("n"),
-                             (-F.col("amount").cast(MONEY)).alias("amt")))
-    seq = f"{epoch_id:010d}"
-    prior = daily_totals(spark, wh, below=seq)
+        dates = dates.unionByName(before.join(changed, "order_id", "left_semi").select("order_date"))
+    dates = dates.distinct()
+    totals = orders_summary(after.join(dates, "order_date", "left_semi"))
+    version = f"{epoch_id:010d}"
+    prior = daily_totals(spark, wh, below=version)
     if prior is not None:
-        parts.append(prior.select("order_date", F.col("total_orders").alias("n"),
-                                  F.col("_revenue").alias("amt")))
-    if not parts:
-        return
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    totals = (merged.groupBy("order_date")
-              .agg(F.sum("n").cast("bigint").alias("total_orders"),
-                   F.sum("amt").cast(MONEY).alias("_revenue"))
-              .filter(F.col("total_orders") != 0))
-    publish(totals, f"{_totals_root(wh)}/version={seq}")
+        totals = totals.unionByName(prior.join(dates, "order_date", "left_anti").select(*totals.columns))
+    publish(totals, f"{_totals_root(wh)}/version={version}")
 
 
 def read_daily_totals(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -173,5 +161,4 @@ def read_daily_totals(spark: SparkSession, wh: Warehouse) -> DataFrame:
     if totals is None:
         return spark.createDataFrame([], "order_date date, total_orders bigint, "
                                          "total_revenue double")
-    return totals.select("order_date", "total_orders",
-                         F.col("_revenue").cast("double").alias("total_revenue"))
+    return totals.select("order_date", "total_orders", "total_revenue")
