@@ -242,23 +242,45 @@ def ingest_run_status(outcomes: DataFrame) -> DataFrame:
                               (s == "ALL_SUCCESS").alias("continue_downstream"))
 
 
-def with_step_logs(attempts: DataFrame) -> DataFrame:
-    """Step-log rows for every attempt: a start line (INFO, or RETRY for attempts after
-    the first) and an end line (INFO on success, WARN while still running, ERROR on
-    failure), ready to append to the audit log."""
-    retry = F.coalesce(F.col("attempt"), F.lit(1)) > 1
-    start = attempts.select(
-        "layer", "run_id", "batch_id", "table_name", F.lit("start").alias("step_name"),
-        F.format_string("attempt %d of %s for %s", F.coalesce(F.col("attempt"), F.lit(1)),
-                        F.col("table_name"), F.col("partition_date")).alias("message"),
-        F.when(retry, F.lit("RETRY")).otherwise(F.lit("INFO")).alias("log_level"),
-        F.col("start_time").alias("log_ts"))
-    st = F.col("status")
-    end = attempts.select(
-        "layer", "run_id", "batch_id", "table_name", F.lit("finish").alias("step_name"),
-        F.format_string("%s %s: %s", F.col("table_name"), st,
-                        F.coalesce(F.col("error_message"), F.lit("-"))).alias("message"),
-        F.when(st == SUCCESS, F.lit("INFO")).when(st == "STARTED", F.lit("WARN"))
-        .otherwise(F.lit("ERROR")).alias("log_level"),
-        F.coalesce(F.col("end_time"), F.col("start_time")).alias("log_ts"))
-    return start.unionByName(end)
+def _events(rows: DataFrame, step: Column, level: Column, at: Column, message: Column) -> DataFrame:
+    """Audit rows with an id that follows from what happened, so recording it twice is noticed."""
+    what = ["layer", "run_id", "batch_id", "table_name", "attempt", "step_name"]
+    return (rows.withColumns({"step_name": step, "log_level": level, "log_ts": at, "message": message})
+            .withColumn("event_id", F.sha2(F.to_json(F.struct(*what)), 256))
+            .select("event_id", *what, "status", "message", "log_level", "log_ts"))
+
+
+def attempt_events(attempts: DataFrame) -> DataFrame:
+    """Audit events of every table's attempts: a start line (INFO, or RETRY after the first
+    attempt), and once it ended a finish line (INFO or ERROR) and a row of the attempt with its
+    duration. An attempt still running has its start line only."""
+    rows = attempts.withColumn("attempt", F.coalesce("attempt", F.lit(1)))
+    ended = rows.filter(F.col("status") != "STARTED")
+    ok = F.col("status") == SUCCESS
+    level = F.when(ok, F.lit("INFO")).otherwise(F.lit("ERROR"))
+    end = F.coalesce("end_time", "start_time")
+    seconds = F.unix_seconds(end) - F.unix_seconds("start_time")
+    start = _events(rows.withColumn("status", F.lit("STARTED")), F.lit("start"),
+                    F.when(F.col("attempt") > 1, F.lit("RETRY")).otherwise(F.lit("INFO")), F.col("start_time"),
+                    F.format_string("attempt %d of %s for %s", "attempt", "table_name", "partition_date"))
+    finish = _events(ended, F.lit("finish"), level, end, F.format_string(
+        "%s %s: %s", "table_name", "status", F.coalesce("error_message", F.lit("-"))))
+    summary = _events(ended, F.lit("attempt"), level, end, F.format_string(
+        "%s of %s took %d s in attempt %d", "table_name", "partition_date", seconds, "attempt"))
+    return start.unionByName(finish).unionByName(summary)
+
+
+def phase_events(metrics_log: DataFrame) -> DataFrame:
+    """Audit events of silver phases, from every row that the metrics log ever got: INFO for a
+    completed phase, ERROR where the quality gate held a batch back."""
+    failed = F.col("status") == FAILED
+    phase = F.lower("last_completed_phase")
+    rows = (metrics_log.withColumns({"layer": F.lit("silver"), "table_name": F.col("source_name"),
+                                     "attempt": F.lit(1)})
+            .withColumn("step_name", F.when(failed, F.lit("quality gate")).otherwise(phase)))
+    # A run that repeats a phase completed it once: its first row counts.
+    first = rows.groupBy("layer", "run_id", "batch_id", "table_name", "attempt", "step_name").agg(
+        F.min_by("status", "_event").alias("status"), F.min("_event").alias("_event"))
+    return _events(first, F.col("step_name"), F.when(F.col("status") == FAILED, F.lit("ERROR")).otherwise(F.lit("INFO")),
+                   F.timestamp_micros(F.floor(F.col("_event") / 1000)),
+                   F.format_string("%s %s: %s", "table_name", "step_name", "status"))

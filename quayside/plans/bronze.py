@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.operators import reports
+from quayside.operators.ledger import attempt_events
 from quayside.operators.monitoring import schema_drift
 from quayside.operators.quality import contract_check, label_bronze, with_lineage
 from quayside.plans import duckdb_sql
 from quayside.session import new_work_dir
 from quayside.sinks.tables import (
     append_evolving,
+    append_new,
     read_evolving,
     read_if_exists,
     read_or_empty,
@@ -146,10 +148,7 @@ def schema_text(schema: T.StructType) -> str:
 def record_schemas(batches: DataFrame, path: str) -> None:
     """Append the schema of each batch (``REGISTRY_SCHEMA``) that the registry at ``path``
     lacks. Stored rows stay as they are, so a repeated run adds nothing."""
-    known = read_or_empty(batches.sparkSession, path, REGISTRY_SCHEMA)
-    new = batches.join(known.select("table_name", "batch_id"), ["table_name", "batch_id"],
-                       "left_anti")
-    append_evolving(new.select(*REGISTRY_SCHEMA.names), path)
+    append_new(batches.select(*REGISTRY_SCHEMA.names), path, ["table_name", "batch_id"])
 
 
 class IngestHalt(Exception):
@@ -280,7 +279,9 @@ def _record(spark: SparkSession, wh: Warehouse, spec: EntitySpec, checked: DataF
                         F.lit(run_id).alias("run_id"),
                         (F.coalesce(F.col("_prev"), F.lit(0)) + 1).cast("int")
                         .alias("attempt")))
-    append_evolving(attempts, path)
+    with staged(attempts, "attempts") as recorded:
+        append_evolving(recorded, path)
+        append_new(attempt_events(recorded), wh.ledger("audit_log"), ["event_id"])
     registry = read_or_empty(spark, wh.ledger("schema_registry"), REGISTRY_SCHEMA)
     drift = schema_drift(registry.filter(F.col("table_name") == spec.name))
     return BronzeOutcome(outcome, drift)

@@ -20,7 +20,7 @@ from quayside.plans.reports import missing_feed_files, seen_pairs
 from quayside.plans.silver import SilverRefine, bronze_valid_rows, metrics_view, run_stamp
 from quayside.plans.validation import silver_quality_gate
 from quayside.session import new_work_dir
-from quayside.sinks.tables import append_evolving, read_or_empty
+from quayside.sinks.tables import append_evolving, append_new, read_or_empty
 from quayside.sources.tables import read_feed, read_table
 from quayside.specs import B_BATCH_ID, B_INGEST_DATE, ENTITIES, FILE_DATE
 
@@ -35,7 +35,8 @@ def _dates_of(date_col: str) -> Column:
 
 def bronze_orchestration_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find partitions not yet ingested, open new or retry batches per date, ingest every
-    table, and roll up the run: one row per batch of this run with its action and status."""
+    table, and roll up the run: one row per batch of this run with its action and status,
+    beside the whole run's status, alert level and alert text."""
     wh = Warehouse(new_work_dir(spark, "bronze-run"))
     run_id, as_of = run_stamp()
     history = read_table(spark, tables_dir, "batch_attempts").select(*ATTEMPT_SCHEMA.names)
@@ -59,11 +60,21 @@ def bronze_orchestration_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     this_run = read_or_empty(spark, wh.ledger("batch_attempts"), ATTEMPT_SCHEMA) \
         .filter(F.col("run_id") == run_id)
     rollup = ledger.batch_status_rollup(this_run)
+    # One row for this run.
+    run = F.broadcast(ledger.run_summary(this_run).select(
+        "run_id", F.col("status").alias("run_status"), F.col("level").alias("alert_level"), _run_text("status")
+        .alias("alert")))
     return (rollup.join(plan.select("batch_id", "action", "is_retry", "no_of_attempts"),
                         "batch_id", "left")
-            .select(F.lit(run_id).alias("run_id"), "batch_id", "partition_date", "action",
+            .withColumn("run_id", F.lit(run_id)).join(run, "run_id")
+            .select("run_id", "batch_id", "partition_date", "action",
                     "is_retry", "no_of_attempts", "status", "tables_total",
-                    "tables_succeeded"))
+                    "tables_succeeded", "run_status", "alert_level", "alert"))
+
+
+def _run_text(status: str) -> Column:
+    return F.format_string("bronze run %s: %d batches, %d succeeded, %d partial, %d failed",
+                           status, "total_batches", "successful_batches", "partial_batches", "failed_batches")
 
 
 def silver_orchestration_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,10 +154,7 @@ def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.format_string("%d table(s) not yet in bronze: %s", F.size("tables"),
                         F.array_join("tables", ", "))))
     summary = ledger_plans.run_summary(spark, tables_dir).select(*_alert(
-        "bronze_summary", F.col("run_id"), F.col("level"),
-        F.format_string("bronze run %s: %d batches, %d succeeded, %d partial, %d failed",
-                        "status", "total_batches", "successful_batches", "partial_batches",
-                        "failed_batches")))
+        "bronze_summary", F.col("run_id"), F.col("level"), _run_text("status")))
     breaches = silver_quality_gate(spark, tables_dir).filter(~F.col("passed")).select(*_alert(
         "gate_breach", F.concat_ws(" ", "entity", F.col("file_date").cast("string")),
         F.lit("CRITICAL"),
@@ -163,16 +171,10 @@ def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([ingestion, arrival, summary, breaches, silent, starts])
 
 
-AUDIT_SCHEMA_COLUMNS = ("layer", "run_id", "batch_id", "table_name", "step_name", "message",
-                        "log_level", "log_ts")
-
-
 def audit_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append start and finish step logs for every recorded attempt to the audit log (one
-    append per stage) and return the log."""
-    wh = Warehouse(new_work_dir(spark, "audit"))
+    """The audit log of every recorded attempt, appended stage by stage."""
+    path = Warehouse(new_work_dir(spark, "audit")).ledger("audit_log")
     attempts = read_table(spark, tables_dir, "batch_attempts")
     for layer in ("bronze", "silver"):
-        append_evolving(ledger.with_step_logs(attempts.filter(F.col("layer") == layer)),
-                        wh.ledger("audit_log"))
-    return spark.read.parquet(wh.ledger("audit_log")).select(*AUDIT_SCHEMA_COLUMNS)
+        append_new(ledger.attempt_events(attempts.filter(F.col("layer") == layer)), path, ["event_id"])
+    return spark.read.parquet(path)

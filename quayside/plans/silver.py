@@ -41,14 +41,14 @@ from quayside.operators.changes import (
     latest_per_key,
     typed_silver_rows,
 )
-from quayside.operators.ledger import batch_progress
+from quayside.operators.ledger import batch_progress, phase_events
 from quayside.operators.quality import label_silver
 from quayside.plans.bronze import Warehouse
 from quayside.plans.replay import bronze_labelled, threshold_for
 from quayside.session import new_work_dir
 from quayside.sources.tables import read_feed, read_table
 from quayside.sinks.buckets import BUCKET, BucketedTable
-from quayside.sinks.tables import append_evolving, read_if_exists, read_or_empty
+from quayside.sinks.tables import append_evolving, append_new, read_if_exists, read_or_empty
 from quayside.sinks.tables import replace_batches, replace_partitions
 from quayside.specs import (
     B_BATCH_ID,
@@ -196,6 +196,10 @@ class SilverRefine:
         if to_merge := at(8, passed):
             self._merge(to_merge, *self._classify(to_merge))
         self._finish(passed)
+        # The metrics log has every phase, also those of a run that stopped: one append for all.
+        log = read_or_empty(self.spark, self.wh.ledger("silver_batch_metrics"), METRICS_SCHEMA)
+        append_new(phase_events(log.filter(F.col("source_name") == self.spec.name)),
+                   self.wh.ledger("audit_log"), ["event_id"])
         return SilverOutcome(self._gate_table(ids))
 
     def _stage(self, name: str, ids: list[str]) -> DataFrame:

@@ -50,6 +50,13 @@ def append_evolving(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     _note_columns(df, path)
 
 
+def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose ``keys`` the table lacks, so a repeated append adds nothing."""
+    known = read_if_exists(df.sparkSession, path, df.schema)
+    append_evolving(df if known is None else df.join(known.select(*keys), list(keys), "left_anti")
+                    .select(*df.columns), path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
