@@ -14,7 +14,7 @@ from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = r"[a-z0-9]+(?:[.\-][a-z0-9]+)*"
@@ -26,47 +26,46 @@ ORDINARY = "ordinary"
 MIN_OVERLAP = 0.7
 #: Documents whose paragraphs serve as ordinary text in training: those of smallest hashed id.
 MAX_TRAINING = 300
-VARIATIONS, PENALTY = 60, 1e-3
-#: Lines that a wrapped notice may run over.
-MAX_LINES = 4
+VARIATIONS, PENALTY = 30, 1e-3
+
+#: The names and short tags of each licence family, and sentences of its own that projects print.
+FAMILIES: dict[str, tuple[tuple[str, ...], tuple[str, ...], tuple[str, ...]]] = {
+    "agpl": (("GNU Affero General Public License",), ("AGPLv3", "AGPL-3.0", "AGPL-3.0-or-later", "AGPL-3.0-only"), ()),
+    "all-rights-reserved": ((), (), ("All rights reserved.",)),
+    "apache": (("Apache License Version 2.0", "Apache License"), ("Apache-2.0",), (
+        "you may not use this file except in compliance with the License",)),
+    "boost": (("Boost Software License",), ("BSL-1.0",), ()),
+    "bsd": (("BSD 3-Clause License", "BSD 2-Clause License", "BSD License"), ("BSD-3-Clause", "BSD-2-Clause"), (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",)),
+    "creative-commons": (("Creative Commons Attribution 4.0 International License", "Creative Commons"), (
+        "CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC0-1.0"), ()),
+    "epl": (("Eclipse Public License",), ("EPL-2.0", "EPL-1.0"), ()),
+    "gfdl": (("GNU Free Documentation License",), ("GFDL-1.3", "GFDL-1.2"), ()),
+    "gpl": (("GNU General Public License",), (
+        "GPLv3", "GPLv2", "GPL-3.0", "GPL-2.0", "GPL-3.0-or-later", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-2.0-only"), (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation",)),
+    "isc": (("ISC License",), ("ISC",), ()),
+    "lgpl": (("GNU Lesser General Public License",), (
+        "LGPLv3", "LGPLv2.1", "LGPL-3.0", "LGPL-2.1", "LGPL-3.0-or-later", "LGPL-2.1-or-later"), ()),
+    "mit": (("MIT License",), ("MIT",), (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",)),
+    "mpl": (("Mozilla Public License",), ("MPL-2.0",), (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",)),
+    "public-domain": ((), ("Unlicense",), (
+        "This is free and unencumbered software released into the public domain.",)),
+    "zlib": (("zlib License",), ("Zlib",), ()),
+}
+#: How notices use a licence's name, and its tag.
+NAMED = ("{}", "Licensed under the {}.", "Released under the {}.")
+TAGGED = ("SPDX-License-Identifier: {}", "License: {}", "Licensed under {}.")
 
-#: Common short notices of each licence family, as projects print them.
 NOTICES: dict[str, tuple[str, ...]] = {
-    "all-rights-reserved": (
-        "All rights reserved.",
-    ),
-    "apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "you may not use this file except in compliance with the License",
-    ),
-    "bsd": (
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ),
-    "creative-commons": (
-        "Licensed under CC BY 4.0.",
-        "Licensed under CC BY-SA 4.0.",
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    "lgpl": (
-        "Licensed under the GNU Lesser General Public License, version 2.1.",
-    ),
-    "mit": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-    "mpl": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain.",
-    ),
+    family: (*(form.format(name) for name in names for form in NAMED),
+             *(form.format(tag) for tag in tags for form in TAGGED), *sentences)
+    for family, (names, tags, sentences) in FAMILIES.items()
+} | {
     UNKNOWN: (
+        "SPDX-License-Identifier:",
         "Licensed under",
         "Released under license",
         "Released under licence",
@@ -86,6 +85,12 @@ LOOKALIKES = (
 )
 
 
+#: Words of the longest notice. A line of a notice has a word at least, so none has more lines.
+MAX_WORDS = max(len(re.findall(WORD, notice.lower())) for group in NOTICES.values() for notice in group)
+#: Numbers of lines that are tried together.
+RUN_LINES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)
+
+
 class LicenseModel(NamedTuple):
     """Classes (``ordinary`` last), their intercepts, n-gram weights and least probability.
 
@@ -170,8 +175,9 @@ def train(ordinary: list[str], seed: int = 3) -> LicenseModel:
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices in ``docs(doc_id, text)``, one row per line that has or begins one.
 
-    Lines are read alone and joined with those after them, up to ``MAX_LINES`` and not across
-    blank lines, so that a wrapped notice is found; the fewest lines that hold it are reported.
+    Lines are read alone and joined with those after them, as many as the longest notice can fill
+    but not across blank lines, so a notice is found however it is wrapped; the fewest lines that
+    hold it are reported.
     Returns ``doc_id, line, family, probability, overlap, notice``: the first line's number from 0,
     the likeliest family, the probability that it is a notice, the share of the closest notice's
     words found, and the lines. If no notice of that family confirms them but the usual wording
@@ -180,18 +186,33 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """
     # A text or line without a telling word has no n-gram of the model and is ordinary.
     telling = f"(?i)(?<![a-z0-9])(?:{'|'.join(map(re.escape, model.telling))})(?![a-z0-9])"
+    size = lambda line: F.regexp_count(F.lower(line), F.lit(WORD))
     marked = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(
-        line.alias("text"), line.rlike(telling).alias("told"), (~line.rlike(r"[\p{L}\p{N}]")).alias("blank")))
-    runs = F.filter(F.transform("lines", lambda _, i: F.struct(
-        i.alias("line"), F.slice("lines", i + 1, F.lit(MAX_LINES)).alias("run"))),
-        lambda r: F.exists(r["run"], lambda line: line["told"]))
+        line.alias("text"), line.rlike(telling).alias("told"), (~line.rlike(r"[\p{L}\p{N}]")).alias("blank"),
+        size(line).alias("size")))
+
+    def run_from(i: Column) -> Column:
+        """The lines from ``i`` on that a notice of ``MAX_WORDS`` words needs, if it begins there:
+        the first may have its first word only."""
+        ahead = F.slice("lines", i + 1, F.lit(RUN_LINES[-1]))
+        taken = F.aggregate(
+            ahead, F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words")),
+            lambda seen, line: F.when(seen["words"] >= MAX_WORDS, seen).otherwise(F.struct(
+                (seen["lines"] + 1).alias("lines"),
+                F.when(seen["lines"] == 0, F.lit(1)).otherwise(seen["words"] + line["size"]).alias("words"))),
+            lambda seen: seen["lines"])
+        return F.slice(ahead, F.lit(1), taken)
+
+    runs = F.filter(F.transform("lines", lambda _, i: F.struct(i.alias("line"), run_from(i).alias("run"))),
+                    lambda r: F.exists(r["run"], lambda line: line["told"]))
+    lengths = F.array_append(F.filter(F.array(*map(F.lit, RUN_LINES)), lambda n: n < F.size("run")), F.size("run"))
     lines = (docs.where(F.col("text").rlike(telling))
-             .select("doc_id", F.xxhash64("text").alias("doc"), marked.alias("lines"))
+             .select("doc_id", F.monotonically_increasing_id().alias("doc"), marked.alias("lines"))
              .select("doc_id", "doc", F.explode(runs).alias("r")).select("doc_id", "doc", "r.line", "r.run")
-             .withColumn("n", F.explode(F.sequence(F.lit(1), F.size("run"))))
+             .withColumn("n", F.explode(lengths))
              .withColumn("run", F.slice("run", F.lit(1), F.col("n")))
              .where(F.exists("run", lambda line: line["told"]) & ~F.exists("run", lambda line: line["blank"]))
-             .select("doc_id", "doc", "line", (F.col("line") + F.col("n") - 1).alias("last"),
+             .select("doc_id", "doc", "line", (F.col("line") + F.size("run") - 1).alias("last"),
                      F.array_join("run.text", "\n").alias("notice"))
              .withColumn("words", F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0))))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))),
@@ -211,18 +232,19 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
                                .alias("probability"))
                  .where(F.col("probability") >= model.least))
 
-    # A notice also needs a word that no other family uses, such as the licence's name.
-    used = {family: {w for n in group for w in _words(n)} for family, group in NOTICES.items()}
-    shared = {family: set().union(*(words for other, words in used.items() if other != family))
+    # A notice also needs a word or pair that no other family uses, such as the licence's name.
+    used = {family: set().union(*(_grams(_words(n)) for n in group)) for family, group in NOTICES.items()}
+    shared = {family: set().union(*(grams for other, grams in used.items() if other != family))
               if family != UNKNOWN else set() for family in used}
     notices = docs.sparkSession.createDataFrame(
-        [(family, sorted(set(_words(n))), sorted(set(_words(n)) - shared[family]))
-         for family, group in NOTICES.items() for n in group],
+        [(family, sorted(_grams(_words(n))), sorted(_grams(_words(n)) - shared[family]))
+         for family, group in NOTICES.items() for n in group if _grams(_words(n)) - shared[family]],
         "of string, own array<string>, telling array<string>")
-    words = F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0))
-    shares = F.when(F.arrays_overlap(words, "telling"), F.size(F.array_intersect(words, "own"))).otherwise(0)
+    shares = F.when(F.arrays_overlap("grams", "telling"), F.size(F.array_intersect("grams", "own"))).otherwise(0)
     # A notice of the predicted family comes before the wording of licences in general.
     match = F.struct((F.col("of") == F.col("family")).alias("own_family"), (shares / F.size("own")).alias("overlap"), "of")
+    words = F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0))
+    predicted = predicted.withColumn("words", words).withColumn("grams", F.concat("words", pairs))
     found = (predicted.join(F.broadcast(notices), F.col("of").isin(F.col("family"), F.lit(UNKNOWN)))
              .withColumn("match", match).where(F.col("match.overlap") >= MIN_OVERLAP)
              .groupBy(*place, "probability").agg(F.max("match").alias("match"))
@@ -231,16 +253,20 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _fewest_lines(found: DataFrame) -> DataFrame:
-    """Of runs of lines that hold the same notice, the shortest, and of those the best match."""
-    near = Window.partitionBy("doc_id", "doc").orderBy("line").rangeBetween(1 - MAX_LINES, MAX_LINES - 1)
+    """Of runs of lines that hold the same notice, the shortest, and of those the best match.
+
+    General wording whose sentence goes on to a named licence in the next lines belongs to it."""
+    near = Window.partitionBy("doc_id", "doc").orderBy("line").rangeBetween(1 - RUN_LINES[-1], RUN_LINES[-1] - 1)
     others = F.collect_list(F.struct("line", "last", "family", "overlap")).over(near)
     line, last, family, overlap = map(F.col, ("line", "last", "family", "overlap"))
     inside = lambda o: ((o["line"] >= line) & (o["last"] <= last) & (o["last"] - o["line"] < last - line)
                         & ((o["family"] == family) | (family == UNKNOWN)))
-    better = lambda o: ((o["line"] <= last) & (o["last"] >= line)
-                        & (((family == UNKNOWN) & (o["family"] != UNKNOWN))
-                           | ((o["family"] == family) & ((o["overlap"] > overlap)
-                                                         | ((o["overlap"] == overlap) & (o["line"] < line))))))
+    goes_on = lambda o: ((family == UNKNOWN) & (o["family"] != UNKNOWN) & ~F.col("notice").rlike(r"[.!?]\s*$")
+                         & (o["line"] > last) & (o["line"] <= last + 3))
+    stronger = lambda o: (o["family"] == family) & ((o["overlap"] > overlap)
+                                                    | ((o["overlap"] == overlap) & (o["line"] < line)))
+    better = lambda o: goes_on(o) | ((o["line"] <= last) & (o["last"] >= line) & (
+        ((family == UNKNOWN) & (o["family"] != UNKNOWN)) | stronger(o)))
     for beaten in (inside, better):
         found = found.withColumn("others", others).where(~F.exists("others", beaten)).drop("others")
     return found
