@@ -170,11 +170,11 @@ class Identifier:
 
 
 def identify(docs: DataFrame, network: Network) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the columns of ``docs`` but ``text``.
+    """Add ``lang_pred`` and ``score`` to the columns of ``docs`` but ``text``, or replace them.
 
     The whole text counts. A null text, or one without a letter, is ``und`` with score 0.
     """
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "lang_pred", "score")]
     rows = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

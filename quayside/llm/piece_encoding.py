@@ -175,11 +175,12 @@ def encoder_for(vocabulary: Vocabulary) -> PieceEncoder:
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode and decode the whole ``text`` of every row of ``docs``.
 
-    Returns the row's columns but ``text``, then ``ids array<int>`` and ``decoded string``.
+    Returns the row's columns but ``text``, then ``ids array<int>`` and ``decoded string``, which
+    take the place of columns of the same name.
     A null or empty text has no ids and decodes to the empty text.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "ids", "decoded")]
     rows = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

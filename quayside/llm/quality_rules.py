@@ -173,12 +173,13 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every row of ``docs`` by the quality that ``labels(doc_id, quality)`` marks.
 
     Returns the row's columns but ``text``, then ``held_out``, ``score`` (higher: likelier of
-    quality 1) and ``predicted`` (1 from a score of 0.3). Every fifth document by hashed id is
+    quality 1) and ``predicted`` (1 from a score of 0.3), which take the place of columns of the
+    same name. Every fifth document by hashed id is
     held out: its label is never learned from. Scores depend on the text only. Null and empty
     texts have zero statistics and are scored like others. Without usable labels every
     document gets the same score. Fitting takes at most ``MAX_LABELLED`` rows.
     """
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "held_out", "score", "predicted")]
     rows = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, " + ", ".join(f"{s} double" for s in STATISTICS)
     measured = staged(rows.mapInArrow(text_statistics, schema), "statistics")

@@ -20,7 +20,7 @@ from quayside.llm.piece_encoding import PieceEncoder, encode_texts, read_vocabul
 from quayside.llm.quality_rules import score_quality
 from quayside.llm.site_boilerplate import drop_site_boilerplate
 from quayside.llm.source_mixing import apportion, mix_sources
-from quayside.llm.topk_search import top_k
+from quayside.llm.topk_search import sorted_lists, threshold_top, top_k
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -56,6 +56,31 @@ def test_top_k_equals_full_scoring(spark):
     assert {tuple(r) for r in top_k(df, F.col("vec_id") % 100 == 0).collect()} == expected
 
 
+def test_top_k_of_rows_without_id_or_with_equal_ids(spark):
+    """Equal ids are one candidate and one query, also across blocks; rows without an id take no part."""
+    rows = [(100, [1.0, 0.0]), (100, [1.0, 0.0]), (None, [9.0, 9.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (1, [0.5, 0.0]),
+            (2, [1.0, 5.0]), (3, [-1.0, 0.0])]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, score string")
+    for parts in (1, 8):
+        got = top_k(df.repartition(parts), F.col("vec_id") % 100 == 0, k=3).collect()
+        assert sorted(map(tuple, got)) == [(100, 1, 1, 2 << 20), (100, 2, 2, 1 << 20), (100, 3, 3, -1 << 20)]
+    assert top_k(df.where("vec_id = 7"), F.col("vec_id") % 100 == 0).collect() == []
+
+
+def test_search_stops_early_where_lists_allow_it():
+    rng = np.random.default_rng(1)
+    for values in (np.floor(rng.pareto(1.5, (4000, 3)) * 1024), np.floor(rng.normal(0, 300, (4000, 8)) * rng.pareto(1, (4000, 1)))):
+        ids, lists = np.arange(4000), sorted_lists(values)
+        for query in values[:20]:
+            full = sorted((-s, i) for i, s in enumerate(values @ query) if i != 5)[:10]
+            top, kth, scored = threshold_top(ids, values, lists, query, 5, 10)
+            assert top == [(int(-s), i) for s, i in full]
+            assert scored < 2000
+            above, _, fewer = threshold_top(ids, values, lists, query, 5, 10, floor=kth)
+            assert above == top and fewer <= scored
+            assert threshold_top(ids, values, lists, query, 5, 10, floor=np.inf)[::2] == ([], 0)
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     votes = {"a": 53, "b": 24, "c": 23, "d": 0, "e": 1}
     for seats in (0, 1, 7, 100):
@@ -149,14 +174,40 @@ def test_licences_are_found_and_talk_about_them_is_not(spark):
     assert {(r.doc_id, r.line, r.family) for r in got} == {(0, 1, "mit"), (1, 0, "apache")}
 
 
-def test_reserved_rights_and_unlisted_licences_are_found(spark):
-    lines = ["All rights reserved.", "Licensed under the Eclipse Public License 2.0.", "Released under the ISC License.",
-             "Licensed under the GNU Free Documentation License.", "All seats were reserved.",
-             "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0."]
+ORDINARY = ["The weather was fine that day.", "Numbers rose by four percent.", "Mit ihm kam der Regen."] * 20
+
+
+def _families(spark, lines):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    ordinary = ["The weather was fine that day.", "Numbers rose by four percent.", "Mit ihm kam der Regen."] * 20
-    assert {r.doc_id: r.family for r in scan_licenses(docs, train(ordinary)).collect()} == {
-        0: "all-rights-reserved", 1: "unknown", 2: "unknown", 3: "unknown", 5: "gpl", 6: "creative-commons"}
+    found = {}
+    for r in scan_licenses(docs, train(ORDINARY)).collect():
+        found.setdefault(r.doc_id, set()).add(r.family)
+    return [found.get(i, set()) for i in range(len(lines))]
+
+
+def test_reserved_rights_and_unlisted_licences_are_found(spark):
+    lines = {"All rights reserved.": "all-rights-reserved", "Licensed under the Eclipse Public License 2.0.": "epl",
+             "Released under the ISC License.": "isc", "Licensed under the Frobnitz Public License 2.0.": "unknown",
+             "Licensed under the GNU Free Documentation License.": "gfdl", "All seats were reserved.": None,
+             "This work is licensed under the GNU General Public License, version 3.": "gpl",
+             "SPDX-License-Identifier: LicenseRef-Frobnitz": "unknown", "Licensed under CC BY-NC 4.0.": "creative-commons"}
+    assert _families(spark, lines) == [{family} if family else set() for family in lines.values()]
+
+
+def test_headings_tags_and_short_forms_are_found(spark):
+    lines = {"SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: Apache-2.0": "apache", "MIT License": "mit",
+             "Apache License\nVersion 2.0, January 2004": "apache", "Licensed under GPLv3": "gpl", "License: BSD-3-Clause": "bsd",
+             "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "agpl",
+             "This program is licensed under the GNU Affero General Public License.": "agpl",
+             "GNU LESSER GENERAL PUBLIC LICENSE": "lgpl", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+             "Distributed under the Boost Software License, Version 1.0.": "boost", "He came with a license to fish.": None}
+    assert _families(spark, lines) == [{family} if family else set() for family in lines.values()]
+
+
+def test_a_notice_wrapped_word_by_word_is_found(spark):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    assert _families(spark, ["Intro.\n" + notice.replace(" ", "\n") + "\nMore text.", notice.replace(" the ", "\nthe "),
+                             "\n".join(" ".join(notice.split()[i:i + 2]) for i in range(0, 12, 2))]) == [{"gpl"}] * 3
 
 
 def test_wrapped_notices_are_found_once(spark):
