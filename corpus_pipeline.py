@@ -45,9 +45,11 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5)
     taken = (mix_sources(docs).select("doc_id", copies.alias("copies")).where("copies > 0")
              .dropDuplicates(["doc_id"]))
-    return (docs.join(taken, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(*docs.columns))
+    # The document travels as one value, so that its columns may have any name.
+    rows = docs.select("doc_id", F.struct("*").alias("document"))
+    return (rows.join(taken, "doc_id")
+            .select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select("document.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
