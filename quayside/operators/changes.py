@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.specs import (
@@ -52,11 +52,15 @@ def latest_per_key(valid: DataFrame, spec: EntitySpec, batch_col: str = B_BATCH_
     one. ``row_number() == 1`` is planned as a WindowGroupLimit on both sides of the
     shuffle, so duplicates of a hot key are cut map-side before they move.
     """
+    return (valid.withColumn("_rank", rank_in_batch(spec, batch_col))
+            .filter(F.col("_rank") == 1).drop("_rank"))
+
+
+def rank_in_batch(spec: EntitySpec, batch_col: str = B_BATCH_ID) -> Column:
+    """The place of a valid row among those of its batch and key; the first is kept."""
     order = [F.col(VERSION).desc_nulls_last(), F.col(B_INGESTION_TS).desc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in tie_break_columns(spec)]
-    w = Window.partitionBy(batch_col, *spec.keys).orderBy(*order)
-    return (valid.withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+    return F.row_number().over(Window.partitionBy(batch_col, *spec.keys).orderBy(*order))
 
 
 def typed_silver_rows(winners: DataFrame, spec: EntitySpec, extra: Sequence[str] = ()

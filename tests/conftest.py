@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -67,7 +68,6 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     exp = rows_of(duck_rows)
     if columns is not None:
         assert spark_df.columns == columns
-    assert len(got) == len(exp)
-    only_spark = [r for r in got if r not in exp][:3]
-    only_duck = [r for r in exp if r not in got][:3]
-    assert got == exp, f"spark-only {only_spark} duckdb-only {only_duck}"
+    counted = Counter(map(repr, got)), Counter(map(repr, exp))
+    only_spark, only_duck = (list(a - b)[:3] for a, b in (counted, counted[::-1]))
+    assert got == exp, f"{len(got)} and {len(exp)} rows, spark-only {only_spark} duckdb-only {only_duck}"
