@@ -15,6 +15,9 @@ Rerun guards (kept apart on purpose):
 * quarantine is replaced per batch, so a rerun (or a stop between the two writes) neither
   loses nor repeats quarantined rows;
 * metric, registry and attempt ledgers add only rows for files and batches they lack.
+
+A corrected delivery replaces what its batches stored before. Its counts are appended, and of a
+file's counts the newest are valid.
 """
 
 from __future__ import annotations
@@ -110,6 +113,7 @@ class BronzeOutcome:
 
     batches: DataFrame      # batch_id, partition_date, row_count, written_rows, status
     drift: DataFrame        # schema drift of the recorded schemas of this table
+    accepted: list[str]     # the batches that passed the contract check
 
 
 def _bronze_schema(spec: EntitySpec, columns: list[str] | None = None) -> T.StructType:
@@ -159,13 +163,16 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
                   run_id: str, as_of: dt.datetime, halt_after: str | None = None,
                   batch_ids: DataFrame | None = None,
                   batch_label: str | None = None,
-                  file_batch_ids: DataFrame | None = None) -> BronzeOutcome:
+                  file_batch_ids: DataFrame | None = None,
+                  corrected: bool = False) -> BronzeOutcome:
     """Ingest every batch present in ``feed`` (landed rows of one entity).
 
     ``batch_ids`` (``partition_date`` text, ``batch_id``) names the batch of each date,
     e.g. the id of a batch being retried; dates not in it get ``BATCH_<date>``.
     ``batch_label`` names one batch for all rows. ``file_batch_ids`` (``source_file``,
     ``batch_id``) names the batch of each file instead (a streamed file is its own batch).
+    ``corrected`` says that the feed replaces what its batches stored before, instead of adding
+    the files that bronze lacks. A rejected batch keeps its stored rows.
     ``halt_after="bronze"`` stops right after the bronze append (a staged run or a
     recovery drill); the next run completes the rest.
     """
@@ -204,15 +211,18 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
     bronze_path = wh.bronze(spec.name)
     existing = read_if_exists(spark, bronze_path, _bronze_schema(spec))
     good = labelled.filter(F.col(REASON).isNull()).drop(REASON)
-    if existing is not None:
-        # One row per file already stored in these batches, from their partitions only.
-        known = existing.filter(F.col(B_BATCH_ID).isin(accepted)).select(B_SOURCE_FILE).distinct()
-        good = good.join(known, B_SOURCE_FILE, "left_anti")
-    append_evolving(good, bronze_path, [B_BATCH_ID])
+    if corrected:
+        replace_batches(good, bronze_path, B_BATCH_ID, accepted)
+    else:
+        if existing is not None:
+            # One row per file already stored in these batches, from their partitions only.
+            known = existing.filter(F.col(B_BATCH_ID).isin(accepted)).select(B_SOURCE_FILE).distinct()
+            good = good.join(known, B_SOURCE_FILE, "left_anti")
+        append_evolving(good, bronze_path, [B_BATCH_ID])
     if halt_after == "bronze":
         raise IngestHalt("stopped after the bronze write")
 
-    counts = _write_metrics(spark, wh, spec, labelled, started)
+    counts = _write_metrics(spark, wh, spec, labelled, started, accepted if corrected else [])
     bad = labelled.filter(F.col(REASON).isNotNull()).withColumn("quarantined_at", started)
     replace_batches(bad, wh.bronze_quarantine(spec.name), B_BATCH_ID, accepted,
                     [batch for batch, n in counts.items() if n])
@@ -228,7 +238,7 @@ def ingest_bronze(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: Ent
         checked.append((r[B_BATCH_ID], r[B_INGEST_DATE], r["row_count"], stored, error))
     return _record(spark, wh, spec, spark.createDataFrame(
         checked, f"{B_BATCH_ID} string, {B_INGEST_DATE} date, row_count long, written_rows long, error string"),
-        run_id, started)
+        run_id, started, accepted)
 
 
 def _with_all(rows: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -236,30 +246,45 @@ def _with_all(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     return rows.withColumns({c: F.lit(None).cast("string") for c in spec.mandatory if c not in rows.columns})
 
 
+def file_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The newest recorded counts of every file."""
+    log = read_or_empty(spark, wh.ledger("bronze_file_metrics"), FILE_METRICS_SCHEMA)
+    keys = ["source_file", "table_name"]
+    newest = F.max_by(F.struct(*[c for c in log.columns if c not in keys]), "ingestion_ts")
+    return log.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*")
+
+
 def _write_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec,
-                   labelled: DataFrame, started) -> dict[str, int]:
-    """Add the counts of files that the ledger lacks; return quarantined rows per batch."""
+                   labelled: DataFrame, started, corrected: list[str]) -> dict[str, int]:
+    """Add the counts of files that the ledger lacks, and of all files of ``corrected`` batches;
+    return quarantined rows per batch."""
     path = wh.ledger("bronze_file_metrics")
     with staged(reports.file_metrics(labelled, spec.name, B_BATCH_ID)
                 .withColumnRenamed(B_BATCH_ID, "batch_id").withColumn("ingestion_ts", started),
                 "file-metrics") as fm:
-        known = read_or_empty(spark, path, FILE_METRICS_SCHEMA)
-        new = fm.join(known.select("table_name", "source_file"), ["table_name", "source_file"],
-                      "left_anti").select(*FILE_METRICS_SCHEMA.names)
+        known = file_counts(spark, wh)
+        replaced = known.filter((F.col("table_name") == spec.name) & F.col("batch_id").isin(corrected))
+        kept = known.join(replaced, ["table_name", "source_file"], "left_anti")
+        new = fm.join(kept, ["table_name", "source_file"], "left_anti").select(*FILE_METRICS_SCHEMA.names)
+        if corrected:
+            # A file that the corrected delivery left out has no rows any more.
+            gone = replaced.join(fm, ["table_name", "source_file"], "left_anti").withColumns({
+                **{c: F.lit(0).cast("long") for c in ("source_rows", "ingested_rows", "quarantined_rows")},
+                "ingestion_ts": started})
+            new = new.unionByName(gone.select(*new.columns)).checkpoint()
         dates = [r["file_date"] for r in new.select("file_date").distinct().collect()]
         append_evolving(new, path)
         quarantined = {r["batch_id"]: r["n"] for r in fm.groupBy("batch_id").agg(
             F.sum("quarantined_rows").alias("n")).collect()}
-    totals = reports.batch_metrics(
-        read_or_empty(spark, path, FILE_METRICS_SCHEMA)
-        .filter((F.col("table_name") == spec.name) & F.col("file_date").isin(dates)))
+    totals = reports.batch_metrics(file_counts(spark, wh).filter(
+        (F.col("table_name") == spec.name) & F.col("file_date").isin(dates)))
     # Totals of the dates touched are replaced: a file sent again changes them.
     replace_partitions(totals, wh.ledger("bronze_batch_metrics"), ["table_name", "file_date"])
     return quarantined
 
 
 def _record(spark: SparkSession, wh: Warehouse, spec: EntitySpec, checked: DataFrame,
-            run_id: str, started) -> BronzeOutcome:
+            run_id: str, started, accepted: list[str]) -> BronzeOutcome:
     """Append one attempt row per batch and table; report per-batch outcome and drift."""
     path = wh.ledger("batch_attempts")
     prior = read_or_empty(spark, path, ATTEMPT_SCHEMA)
@@ -284,7 +309,7 @@ def _record(spark: SparkSession, wh: Warehouse, spec: EntitySpec, checked: DataF
         append_new(attempt_events(recorded), wh.ledger("audit_log"), ["event_id"])
     registry = read_or_empty(spark, wh.ledger("schema_registry"), REGISTRY_SCHEMA)
     drift = schema_drift(registry.filter(F.col("table_name") == spec.name))
-    return BronzeOutcome(outcome, drift)
+    return BronzeOutcome(outcome, drift, accepted)
 
 
 def recover_file_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -> DataFrame:
@@ -308,7 +333,7 @@ def recover_file_metrics(spark: SparkSession, wh: Warehouse, spec: EntitySpec) -
     append_evolving(missing, path)
     batch_path = wh.ledger("bronze_batch_metrics")
     totals = reports.batch_metrics(
-        read_or_empty(spark, path, FILE_METRICS_SCHEMA).filter(F.col("table_name") == spec.name)
+        file_counts(spark, wh).filter(F.col("table_name") == spec.name)
         .join(missing.select("file_date").distinct(), "file_date", "left_semi"))
     # Totals of the dates touched are replaced: a file sent again changes them.
     replace_partitions(totals, batch_path, ["table_name", "file_date"])

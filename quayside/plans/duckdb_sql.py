@@ -183,6 +183,7 @@ def silver_table(spec: EntitySpec) -> str:
 
 
 SILVER_SQL: dict[str, str] = {name: silver_table(s) for name, s in ENTITIES.items()}
+SILVER_ORDERS_SQL = SILVER_SQL["orders"]
 
 
 def mean_half_up(decimal_sum: str, count: str) -> str:

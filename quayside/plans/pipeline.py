@@ -20,6 +20,7 @@ from quayside.plans.bronze import (
     ATTEMPT_SCHEMA,
     BronzeOutcome,
     Warehouse,
+    file_counts,
     ingest_bronze,
     read_bronze,
 )
@@ -28,7 +29,7 @@ from quayside.session import new_work_dir
 from quayside.sinks.tables import publish, read_or_empty
 from quayside.sources.landing import RECEIPT_SCHEMA, land_feeds, read_raw
 from quayside.sources.tables import read_feed, read_table
-from quayside.specs import B_BATCH_ID, FILE_DATE, ORDER_ITEMS, ORDERS, EntitySpec
+from quayside.specs import B_BATCH_ID, B_SOURCE_FILE, FILE_DATE, ORDER_ITEMS, ORDERS, EntitySpec
 
 MARTS = ("orders_summary", "restaurant_performance", "item_performance",
          "daily_business_summary", "customer_activity")
@@ -75,6 +76,37 @@ def refine_bronze(spark: SparkSession, wh: Warehouse, spec: EntitySpec, settings
         SilverRefine(spark, wh, spec, settings, run_id, as_of).run(rows, batches=[tuple(r) for r in due])
 
 
+def correct_batches(spark: SparkSession, wh: Warehouse, feed: DataFrame, spec: EntitySpec, dates: list[dt.date],
+                    settings: DataFrame, run_id: str, as_of: dt.datetime) -> None:
+    """Take the corrected files of ``dates`` through bronze and silver in place of the wrong ones.
+
+    ``feed`` holds the landed rows, each date being one batch. Other dates' rows stay as they are in
+    bronze; silver ends as if the right files had come first. A date without rows in ``feed``, or
+    whose files lack a column, keeps what it has. Run again with the same dates if it stops.
+    """
+    attempts = read_or_empty(spark, wh.ledger("batch_attempts"), ATTEMPT_SCHEMA)
+    known = (attempts.filter((F.col("layer") == "bronze") & (F.col("table_name") == spec.name))
+             .groupBy("partition_date").agg(F.max_by("batch_id", "start_time").alias("batch_id")))
+    ids = ingest_bronze(spark, wh, feed.filter(F.col(FILE_DATE).isin(dates)), spec, run_id, as_of,
+                        batch_ids=known, corrected=True).accepted
+    if ids:
+        others = file_counts(spark, wh).filter((F.col("table_name") == spec.name) & ~F.col("batch_id").isin(ids))
+        SilverRefine(spark, wh, spec, settings, run_id, as_of).correct(
+            read_bronze(spark, wh, spec), ids, others.select(F.col("source_file").alias(B_SOURCE_FILE)))
+
+
+def correct_orders(spark: SparkSession, wh: Warehouse, feed: DataFrame, dates: list[dt.date], settings: DataFrame,
+                   run_id: str, as_of: dt.datetime) -> DataFrame:
+    """Correct the orders of some dates, publish the marts that orders alone decide, and return
+    the corrected silver orders."""
+    correct_batches(spark, wh, feed, ORDERS, dates, settings, run_id, as_of)
+    stored = read_silver(spark, wh, ORDERS)
+    orders = stored if stored is not None else empty_silver(spark, ORDERS)
+    publish(marts.orders_summary(orders), wh.gold("orders_summary"))
+    publish(marts.restaurant_performance(orders), wh.gold("restaurant_performance"))
+    return orders
+
+
 def refresh_gold(spark: SparkSession, wh: Warehouse, orders: DataFrame, items: DataFrame
                  ) -> dict[str, str]:
     """Recompute the five marts from silver and replace each published table whole."""

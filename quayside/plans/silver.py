@@ -2,6 +2,7 @@
 
 Phases (numbers as recorded in the metrics ledger):
 
+3. reset     - of corrected batches only: forget the counts of the wrong files;
 4. label     - parse versions, label the first failing business rule; stage checkpoint;
 5. gate      - count read/valid/quarantined per batch, replace the batch's quarantine,
                decide the gate against the newest threshold;
@@ -18,6 +19,9 @@ batch, so rerunning any phase is harmless: a stopped run restarts at the phase a
 last recorded one and ends with the same tables as an uninterrupted run. The gate is decided
 once: a batch that passed it goes on, whatever the threshold becomes meanwhile.
 
+When delivered files turn out wrong, :meth:`SilverRefine.correct` refines their batches again and
+leaves the table as if the right files had come first.
+
 The metrics ledger is append-only: each phase appends the full current row per batch and
 the ledger's view is the newest row per (batch, source).
 """
@@ -41,15 +45,15 @@ from quayside.operators.changes import (
     latest_per_key,
     typed_silver_rows,
 )
-from quayside.operators.ledger import batch_progress, phase_events
+from quayside.operators.ledger import METRIC_COUNTERS, batch_progress, phase_events
 from quayside.operators.quality import label_silver
 from quayside.plans.bronze import Warehouse
 from quayside.plans.replay import bronze_labelled, threshold_for
 from quayside.session import new_work_dir
 from quayside.sources.tables import read_feed, read_table
-from quayside.sinks.buckets import BUCKET, BucketedTable
+from quayside.sinks.buckets import BUCKET, CURRENT_ROW, BucketedTable
 from quayside.sinks.tables import append_evolving, append_new, read_if_exists, read_or_empty
-from quayside.sinks.tables import replace_batches, replace_partitions
+from quayside.sinks.tables import replace_batches, replace_partitions, staged
 from quayside.specs import (
     B_BATCH_ID,
     B_INGEST_DATE,
@@ -196,19 +200,76 @@ class SilverRefine:
         if to_merge := at(8, passed):
             self._merge(to_merge, *self._classify(to_merge))
         self._finish(passed)
-        # The metrics log has every phase, also those of a run that stopped: one append for all.
+        self._audit()
+        return SilverOutcome(self._gate_table(ids))
+
+    def _audit(self) -> None:
+        """The metrics log has every phase, also those of a run that stopped: one append for all."""
         log = read_or_empty(self.spark, self.wh.ledger("silver_batch_metrics"), METRICS_SCHEMA)
         append_new(phase_events(log.filter(F.col("source_name") == self.spec.name)),
                    self.wh.ledger("audit_log"), ["event_id"])
+
+    def correct(self, bronze: DataFrame, ids: list[str], other_files: DataFrame) -> SilverOutcome:
+        """Refine batches again whose bronze rows were replaced, as if these had come first.
+
+        ``bronze`` holds the valid rows of all batches, ``other_files`` the ``_source_file`` of
+        every file outside ``ids``. A key can change only if its current row came from the
+        replaced files or the new ones have a valid row of it. The history of these keys is
+        replayed from bronze, and only their buckets are written anew. If a run stops, another
+        with the same batches completes it.
+        """
+        rows = bronze.withColumn(SEQ, F.col(B_INGEST_DATE).cast("string"))
+        base = self.table.current()
+        if base:
+            # Name the table's state without its batches: a later run of these must build on it.
+            self.table.commit(base, None, base["n_buckets"], [])
+        self._record(self._ids_frame(ids), 3, extra={
+            c: F.lit(None).cast("long") for c in METRIC_COUNTERS})
+        mine = rows.filter(F.col(B_BATCH_ID).isin(ids))
+        self._label(mine, ids, [r[0] for r in mine.select(B_BATCH_ID).distinct().collect()])
+        self._gate(ids)
+        gate = self._gate_table(ids).filter("passed").collect()     # one row per batch
+        passed = [r[B_BATCH_ID] for r in gate]
+        self._dedup(passed, [r[B_BATCH_ID] for r in gate if r["valid_rows"]])
+
+        keys = list(self.spec.keys)
+        merged = [r["batch_id"] for r in metrics_view(self.spark, self.wh).filter(
+            (F.col("source_name") == self.spec.name) & (F.col("status") == "SUCCESS")).collect()]
+        taken_back = self.table.read(base).join(other_files, B_SOURCE_FILE, "left_anti").select(*keys)
+        changing = taken_back.union(self._stage("deduplicated", passed).select(*keys) if passed else
+                                    taken_back.limit(0)).distinct()
+        n_buckets = base["n_buckets"] if base else self.table.layout(None, mine.count())
+        bucket = self.table.bucket(n_buckets)
+        with staged(changing, f"corrected-{self.spec.name}") as changing:
+            touched = [r[BUCKET] for r in changing.select(bucket).distinct().collect()]
+            if touched:
+                history = label_silver(rows.filter(F.col(B_BATCH_ID).isin(merged + passed))
+                                       .join(changing, keys, "left_semi"), self.spec)
+                latest = latest_per_key(history.filter(F.col(REASON).isNull()).drop(REASON), self.spec)
+                replayed = apply_batches(None, typed_silver_rows(latest, self.spec, extra=[B_BATCH_ID, SEQ])
+                                         .withColumn(BUCKET, bucket), self.spec, within=[BUCKET])
+                # Rows taken back stay in the bucket's files as a record, so no bucket is left out.
+                stored = (self.table.read(base, touched)
+                          .join(changing.withColumn("_changing", F.lit(True)), keys, "left")
+                          .withColumns({BUCKET: bucket, CURRENT_ROW: F.col("_changing").isNull()})
+                          .drop("_changing").repartition(BUCKET))
+                folder = self.table.write(replayed.unionByName(stored, allowMissingColumns=True))
+                self.table.commit(base, folder, n_buckets, [])
+                self._record_changes(folder, passed)
+        self._finish(passed)
+        if held := sorted(set(ids) - set(passed)):
+            self._record(self._ids_frame(held), 4, status="FAILED")
+        self._audit()
         return SilverOutcome(self._gate_table(ids))
 
     def _stage(self, name: str, ids: list[str]) -> DataFrame:
         return (self.spark.read.parquet(f"{self.stage}/{name}")
                 .filter(F.col(B_BATCH_ID).isin(ids)))
 
-    def _label(self, rows: DataFrame, ids: list[str]) -> None:
+    def _label(self, rows: DataFrame, ids: list[str], filled: list[str] | None = None) -> None:
+        """``filled`` names the batches that have rows, if not all do."""
         labelled = label_silver(rows, self.spec)
-        replace_partitions(labelled, f"{self.stage}/labelled", [B_BATCH_ID])
+        replace_batches(labelled, f"{self.stage}/labelled", B_BATCH_ID, ids, ids if filled is None else filled)
         self._record(self._ids_frame(ids), 4)
 
     def _ids_frame(self, ids: list[str]) -> DataFrame:
@@ -257,11 +318,11 @@ class SilverRefine:
             .alias("_phase"))
         self._record(per_batch, 5)
 
-    def _dedup(self, passed: list[str]) -> None:
+    def _dedup(self, passed: list[str], filled: list[str] | None = None) -> None:
         if passed:
             valid = self._stage("labelled", passed).filter(F.col(REASON).isNull()).drop(REASON)
-            replace_partitions(latest_per_key(valid, self.spec),
-                               f"{self.stage}/deduplicated", [B_BATCH_ID])
+            replace_batches(latest_per_key(valid, self.spec), f"{self.stage}/deduplicated", B_BATCH_ID,
+                            passed, passed if filled is None else filled)
             counts = (self._stage("deduplicated", passed).groupBy(B_BATCH_ID)
                       .agg(F.count(F.lit(1)).alias("_new_deduplicated_rows")))
             self._record(self._ids_frame(passed).join(counts, B_BATCH_ID, "left"), 6)
@@ -278,8 +339,13 @@ class SilverRefine:
             touched = [r[BUCKET] for r in typed.select(BUCKET).distinct().collect()]
         stored = self.table.read(base, touched).withColumn(BUCKET, self.table.bucket(n_buckets))
         folder = self.table.write(apply_batches(stored, typed, self.spec, within=[BUCKET]))
+        self._record_changes(folder, passed)
+        return base, folder, n_buckets
 
-        changes = changes_of(self.spark.read.parquet(f"{self.table.root}/{folder}")).select(
+    def _record_changes(self, folder: str, passed: list[str]) -> None:
+        """Keep and count what became of the rows of ``passed`` in newly written buckets."""
+        changes = changes_of(self.spark.read.parquet(f"{self.table.root}/{folder}")).filter(
+            F.col(B_BATCH_ID).isin(passed)).select(
             B_BATCH_ID, *self.spec.keys, F.col("updated_at").alias(VERSION),
             "stored_version", OPERATION)
         replace_partitions(changes, f"{self.stage}/classified", [B_BATCH_ID])
@@ -288,7 +354,6 @@ class SilverRefine:
             "inserted_rows", "updated_rows", "stale_rows", "late_rows")])
         self._record(self._ids_frame(passed).join(renamed, B_BATCH_ID, "left")
                      .fillna(0), 7)
-        return base, folder, n_buckets
 
     def _merge(self, passed: list[str], base: T.Row | None, folder: str, n_buckets: int) -> None:
         self.table.commit(base, folder, n_buckets, passed)

@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from quayside.operators import ledger
-from quayside.plans.bronze import Warehouse
+from quayside.plans.bronze import Warehouse, file_counts, ingest_bronze
 from quayside.plans.ledgers import finish_batches
+from quayside.plans.pipeline import correct_batches, refine_bronze
 from quayside.plans.silver import PhaseHalt, SilverRefine, metrics_view, read_silver, silver_table
 from quayside.session import new_work_dir
 from quayside.sinks import tables
@@ -71,6 +72,46 @@ def test_a_batch_past_the_gate_isnt_judged_again(spark, phase):
     assert read_silver(spark, wh, RESTAURANTS).count() == 7
 
 
+def test_corrected_files_leave_no_trace_of_the_wrong_ones(spark):
+    wh = Warehouse(new_work_dir(spark, "test-correct"))
+    schema = ("restaurant_id string, restaurant_name string, city string, cuisine string, updated_at string,"
+              "source_file string, file_date date, landed_at timestamp")
+
+    def feed(*rows):
+        """Rows of (day, id, cuisine, hour of the version on the first of the month)."""
+        return spark.createDataFrame([(key, "Name", "City", cuisine, f"2026-03-01 {hour:02}:00:00", f"f{day}",
+                                       dt.date(2026, 3, day), AS_OF) for day, key, cuisine, hour in rows], schema)
+
+    first = (1, "both", "Thai", 3), (1, "early", "Thai", 5), (3, "both", "Greek", 4), (3, "late", "Greek", 1)
+    wrong = (2, "both", "Wrong", 9), (2, "late", "Wrong", 8), (2, "only wrong", "Wrong", 7)
+    ingest_bronze(spark, wh, feed(*first, *wrong), RESTAURANTS, "A", AS_OF)
+    refine_bronze(spark, wh, RESTAURANTS, _settings(spark, 40), "A", AS_OF)
+    stored = lambda: {r.restaurant_id: r.cuisine for r in read_silver(spark, wh, RESTAURANTS).collect()}
+    assert stored() == {"both": "Wrong", "early": "Thai", "late": "Wrong", "only wrong": "Wrong"}
+
+    def correct(run, *rows):
+        correct_batches(spark, wh, feed(*rows), RESTAURANTS, [dt.date(2026, 3, 2)], _settings(spark, 40), run,
+                        AS_OF + dt.timedelta(hours=ord(run)))
+        state = {r.batch_id: r for r in metrics_view(spark, wh).collect()}["BATCH_2026-03-02"]
+        counts, = file_counts(spark, wh).filter("source_file = 'f2'").collect()
+        return (state.status, state.bronze_rows_read, state.inserted_rows, state.updated_rows, state.late_rows,
+                counts.source_rows, counts.quarantined_rows)
+
+    # Equal versions: the row of the earlier date counts, though the later one was stored first.
+    right = (2, "both", "Right", 4), (2, "new", "Right", 2), (2, "early", "Right", 1), (2, None, "Right", 1)
+    for run in "BC":    # a repeated correction changes nothing
+        assert correct(run, *right) == ("SUCCESS", 3, 1, 1, 1, 4, 1)
+        assert stored() == {"both": "Right", "early": "Thai", "late": "Greek", "new": "Right"}
+    # Held back by the gate, then without a valid row in bronze: the date adds nothing to silver.
+    without = {"both": "Greek", "early": "Thai", "late": "Greek"}
+    assert correct("D", (2, "both", None, 9), (2, "new", "Right", 2))[:3] == ("FAILED", 2, None)
+    assert stored() == without
+    refine_bronze(spark, wh, RESTAURANTS, _settings(spark, 60), "E", AS_OF)
+    assert stored() == without | {"new": "Right"}
+    assert correct("F", (2, None, "Right", 9)) == ("FAILED", None, None, None, None, 1, 1)
+    assert stored() == without
+
+
 def test_stream_goes_on_when_the_gate_holds_all_files_back(spark, tmp_path):
     wh = Warehouse(new_work_dir(spark, "test-stream"))
 
