@@ -17,7 +17,8 @@ from quayside.operators.changes import (
     merge_scd1,
     snapshot_of,
 )
-from quayside.specs import RESTAURANTS
+from quayside.plans.replay import replay
+from quayside.specs import ORDERS, RESTAURANTS
 
 BASE = dt.datetime(2026, 3, 1)
 SILVER_SCHEMA = ("restaurant_id string, restaurant_name string, city string, cuisine string, "
@@ -126,3 +127,12 @@ def test_change_classes_cover_every_incoming_row(spark):
     assert sum(r["count"] for r in counts) == len(rows)
     assert applied.filter(F.col("_is_final")).groupBy("restaurant_id").count() \
         .filter("count > 1").count() == 0
+
+
+def test_replay_sorts_the_rows_of_a_feed_once(spark):
+    feed = spark.createDataFrame([], ", ".join(f"{c} string" for c in ORDERS.columns)
+                                 + ", source_file string, file_date date, landed_at timestamp")
+    settings = spark.createDataFrame([], "pipeline_name string, config_key string, config_value string, "
+                                         "updated_at timestamp")
+    plan = replay(feed, settings, ORDERS).snapshot._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [order_id") + plan.count("Sort [_batch_id") == 1
