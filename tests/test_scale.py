@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import VERSION_FORMS
+from quayside.operators.history import with_regions
 from quayside.operators.quality import label_silver
 from quayside.specs import ORDER_ITEMS, REASON
 
@@ -14,3 +17,23 @@ def test_version_is_parsed_once_when_labelled_rows_are_filtered(spark):
     valid = label_silver(rows, ORDER_ITEMS).filter(F.col(REASON).isNull())
     plan = valid._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE(updated_at") == len(VERSION_FORMS)
+
+
+def test_orders_of_one_restaurant_are_joined_in_several_tasks(spark):
+    day, begun = dt.date(2026, 3, 2), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    orders = spark.range(200).select(
+        F.col("id").cast("string").alias("order_id"), F.lit(day).alias("order_date"), F.lit("R").alias("restaurant_id"),
+        F.lit("COMPLETED").alias("order_status"), F.lit(1.0).alias("amount"), F.lit("C").alias("customer_id"))
+    periods = spark.createDataFrame([("R", begun, "Oslo", "thai")],
+                                    "record_id string, valid_from timestamp, city string, cuisine string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        placed = with_regions(orders, periods).groupBy("city", "cuisine", F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(placed) > 1 and sum(r["count"] for r in placed) == 200
+    assert {(r["city"], r["cuisine"]) for r in placed} == {("Oslo", "thai")}
