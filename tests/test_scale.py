@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions.parsing import VERSION_FORMS
 from quayside.operators.history import with_regions
 from quayside.operators.quality import label_silver
+from quayside.sinks.tables import replace_partitions
 from quayside.specs import ORDER_ITEMS, REASON
 
 
@@ -37,3 +38,8 @@ def test_orders_of_one_restaurant_are_joined_in_several_tasks(spark):
             spark.conf.set(name, value)
     assert len(placed) > 1 and sum(r["count"] for r in placed) == 200
     assert {(r["city"], r["cuisine"]) for r in placed} == {("Oslo", "thai")}
+
+
+def test_rewritten_tables_pack_their_ids(spark, tmp_path):
+    replace_partitions(spark.range(10).withColumn("part", F.lit(1)), str(tmp_path / "t"), ["part"])
+    assert list((tmp_path / "t").glob("part=1/*.zstd.parquet"))
