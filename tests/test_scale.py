@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.parsing import VERSION_FORMS
 from quayside.operators.history import with_regions
-from quayside.operators.quality import label_silver
+from quayside.operators.quality import contract_check, label_silver
 from quayside.sinks.tables import replace_partitions
 from quayside.specs import ORDER_ITEMS, REASON
 
@@ -43,3 +43,11 @@ def test_orders_of_one_restaurant_are_joined_in_several_tasks(spark):
 def test_rewritten_tables_pack_their_ids(spark, tmp_path):
     replace_partitions(spark.range(10).withColumn("part", F.lit(1)), str(tmp_path / "t"), ["part"])
     assert list((tmp_path / "t").glob("part=1/*.zstd.parquet"))
+
+
+def test_contract_check_collects_no_columns_per_row(spark):
+    rows = spark.createDataFrame([("a", "B1"), ("b", "B1")], "order_item_id string, _batch_id string")
+    checked = contract_check(rows, ORDER_ITEMS)
+    assert "collect_set" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    found, = checked.collect()
+    assert (found["row_count"], found["columns"], found["passed"]) == (2, ["order_item_id"], False)
