@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import VERSION_FORMS
+from quayside.functions.parsing import VERSION_FORMS, parse_version
 from quayside.operators.history import with_regions
 from quayside.operators.quality import contract_check, label_silver
 from quayside.sinks.tables import replace_partitions
@@ -20,6 +20,13 @@ def test_version_is_parsed_once_when_labelled_rows_are_filtered(spark):
     assert plan.count("RLIKE(updated_at") == len(VERSION_FORMS)
 
 
+def test_versions_are_read_without_an_offset(spark):
+    rows = spark.createDataFrame([("2026-03-01 10:20:30",), ("01/03/2026",)], "updated_at string")
+    read = rows.select(F.unix_seconds(parse_version(F.col("updated_at"))).alias("s"))
+    assert "+00:00" not in read._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["s"] for r in read.collect()] == [1772360430, 1772323200]
+
+
 def test_orders_of_one_restaurant_are_joined_in_several_tasks(spark):
     day, begun = dt.date(2026, 3, 2), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     orders = spark.range(200).select(
