@@ -10,7 +10,7 @@ from quayside.functions.parsing import VERSION_FORMS, parse_version
 from quayside.operators.history import with_regions
 from quayside.operators.quality import contract_check, label_silver
 from quayside.sinks.tables import replace_partitions
-from quayside.specs import ORDER_ITEMS, REASON
+from quayside.specs import ORDER_ITEMS, ORDERS, REASON
 
 
 def test_version_is_parsed_once_when_labelled_rows_are_filtered(spark):
@@ -20,6 +20,14 @@ def test_version_is_parsed_once_when_labelled_rows_are_filtered(spark):
     assert plan.count("RLIKE(updated_at") == len(VERSION_FORMS)
 
 
+def test_amount_and_date_are_read_once_for_all_rules(spark):
+    rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in ORDERS.columns) + ", _ingestion_ts timestamp")
+    labelled = label_silver(rows, ORDERS)
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(amount") == plan.count("RLIKE(order_date") == 1
+    assert labelled.columns == [*rows.columns, "version", REASON]
+
+
 def test_versions_are_read_without_an_offset(spark):
     rows = spark.createDataFrame([("2026-03-01 10:20:30",), ("01/03/2026",)], "updated_at string")
     read = rows.select(F.unix_seconds(parse_version(F.col("updated_at"))).alias("s"))
