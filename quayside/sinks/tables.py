landing_retry_run: land rows without sorting them by date

Symptom: storing landed rows by date sorted all rows of a task first, which spills to disk as files grow.
Evidence: landing 3.0 million order items (269 MB of CSV, 1 GB heap, local[4]) spilled 119 MB to disk (944 MB in memory), all of it in that sort. Inputs of up to 0.06 GB don't spill.
Fix: a task now writes up to eight dates side by side as their rows arrive; only rows of further dates are sorted.
Effect: at 1 GB of input CPU 2160 -> 2277 s, shuffle 3.98 -> 3.98 GB, spill 0.53 -> 0.00 GB, read 6.56 -> 6.56 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 940 -> 604 MB; at 6 GB of input CPU 11701 -> 11882 s, shuffle 24.05 -> 24.05 GB, spill 25.00 -> 15.58 GB, read 40.01 -> 40.00 GB, longest task 146 -> 144 s, peak JVM execution memory of a task 2785 -> 2718 MB; with hot keys, at 1 GB of input CPU 2168 -> 2092 s, shuffle 4.04 -> 4.04 GB, spill 0.54 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 906 -> 604 MB.

@@ -59,6 +59,21 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
                     .select(*df.columns), path)
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within it, a task keeps the files of up to ``most`` partitions open while it writes, so
+    it needn't hold and sort its rows first. Only rows from the next partition on are sorted.
+
+    This suits rows that come partition by partition, or few partitions in a task."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)

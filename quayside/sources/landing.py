@@ -29,11 +29,20 @@ from pyspark.sql import types as T
 
 from quayside.functions.parsing import parse_iso_date
 from quayside.operators.ledger import ingest_run_status
-from quayside.sinks.tables import append_evolving, read_evolving, read_or_empty, replace_partitions, staged
+from quayside.sinks.tables import (
+    append_evolving,
+    open_partitions,
+    read_evolving,
+    read_or_empty,
+    replace_partitions,
+    staged,
+)
 from quayside.specs import ENTITIES, FILE_COLUMNS, LANDED_AT, SOURCE_FILE, EntitySpec
 
 FILE_NAME = r"([^/]+)_([^_/]+)\.csv$"
 BROKEN = "_broken_row"
+#: Dates that a task writes side by side. Its rows come file by file, so large dates are few.
+OPEN_DATES = 8
 #: Names that landed rows use themselves, so no feed column may have them.
 RESERVED = (SOURCE_FILE, LANDED_AT, FILE_COLUMNS, BROKEN, "date", "file_date")
 
@@ -155,8 +164,9 @@ def _land_entity(spark: SparkSession, landing_root: str, spec: EntitySpec, files
             for row in broken:
                 faults.setdefault(row["date"], []).append(
                     f"{row[SOURCE_FILE]}: {row['n']} row(s) with other fields than the header")
-            replace_partitions(parsed.filter(~F.col("date").isin(list(faults))).drop(BROKEN),
-                               target, ["date"])
+            with open_partitions(spark, OPEN_DATES):
+                replace_partitions(parsed.filter(~F.col("date").isin(list(faults))).drop(BROKEN),
+                                   target, ["date"])
         dates = {f.file_date for f in files} - set(faults)
         stored = read_or_empty(spark, target, T.StructType([T.StructField("date", T.DateType())]))
         landed = {r["date"]: r["count"] for r in

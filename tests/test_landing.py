@@ -10,6 +10,7 @@ from quayside.plans.bronze import REGISTRY_SCHEMA, Warehouse, bronze_rows, read_
 from quayside.plans.pipeline import files_to_bronze
 from quayside.session import new_work_dir
 from quayside.sinks.tables import append_evolving, read_evolving, read_or_empty
+from quayside.sources import landing
 from quayside.sources.landing import land_feeds, read_raw
 from quayside.specs import DELIVERY_PARTNERS
 
@@ -76,6 +77,26 @@ def test_broken_files_fail_with_a_reason_and_land_once_mended(spark, tmp_path, d
         (1, 5, 2, 0, "PARTIAL_SUCCESS", "WARNING"), (3, 3, 1, 1, "PARTIAL_SUCCESS", "WARNING")]
 
 
+def test_rows_are_landed_without_sorting_them_by_date(spark, tmp_path, drop, monkeypatch):
+    days, plans, write = range(1, landing.OPEN_DATES + 5), [], landing.replace_partitions
+
+    def explained(df, path, partition_by):
+        df.createOrReplaceTempView("landed_rows")
+        df.limit(0).write.partitionBy(*partition_by).option("path", str(tmp_path / "copy")).saveAsTable("landed_copy")
+        plans.append(spark.sql("EXPLAIN INSERT INTO landed_copy SELECT * FROM landed_rows").first()[0])
+        spark.sql("DROP TABLE landed_copy")
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(landing, "replace_partitions", explained)
+    for day in days:
+        drop(day, f"{HEADER}\nDP_1,n,c,{day},v\nDP_1,n,c,{day},v\nDP_{day},,c,4,\n")
+    assert _land(spark, tmp_path) == {day: ("SUCCESS", 3, None) for day in days}
+    assert len(plans) == 1 and "InsertInto" in plans[0] and "Sort" not in plans[0]
+    rows = read_raw(spark, str(tmp_path / "raw"), DELIVERY_PARTNERS).collect()
+    assert sorted((r.file_date.day, r.partner_id, r.rating, r.updated_at) for r in rows) == sorted(
+        row for day in days for row in [(day, "DP_1", str(day), "v")] * 2 + [(day, f"DP_{day}", "4", None)])
+
+
 def test_changing_columns_reach_bronze(spark, tmp_path, drop):
     wh = Warehouse(new_work_dir(spark, "test-columns"))
 
