missing_references: read each silver table once for all its references

Symptom: the query shuffled far more than it read, since the silver tables were rebuilt for every reference that names or holds their ids.
Evidence: order items were shuffled twice and orders twice, and their deduplication ran once per reference: 35 exchanges and 30 windows in the plan.
Fix: each table now gives the ids of all its references in one pass, and one aggregate finds those that are only named, in place of five joins.
Effect: at 1 GB of input CPU 1905 -> 1337 s, shuffle 6.06 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.11 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 479 -> 671 MB; at 6 GB of input CPU 9049 -> 5814 s, shuffle 37.96 -> 25.11 GB, spill 0.00 -> 0.00 GB, read 10.12 -> 6.69 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 503 -> 705 MB; with hot keys, at 1 GB of input CPU 2050 -> 1262 s, shuffle 5.91 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.13 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 479 -> 671 MB.

@@ -63,17 +63,29 @@ REFERENCES = (
 
 def missing_references(silver: dict[str, DataFrame]) -> DataFrame:
     """Per child table, parent table and id that the parent lacks: the rows naming the id
-    and their value. NULL and blank ids name nobody."""
+    and their value. NULL and blank ids name nobody.
+
+    Each table is read once. Of every reference it gives the ids that it names or holds, and
+    these meet in one aggregate; an id is missing when all its rows name it.
+    """
     value = {"orders": F.col("amount"), "order_items": F.col("quantity") * F.col("price")}
-    found = []
-    for child, parent, key in REFERENCES:
-        named = (silver[child].filter(~is_blank(F.col(key))).groupBy(key)
-                 .agg(F.count(F.lit(1)).alias("child_rows"),
-                      money_total(value[child]).alias("value")))
-        found.append(named.join(silver[parent].select(key), key, "left_anti")
-                     .select(F.lit(child).alias("child"), F.lit(parent).alias("parent"),
-                             F.col(key).alias("missing_id"), "child_rows", "value"))
-    return reduce(DataFrame.unionByName, found)
+    ids = []
+    for table in dict.fromkeys(t for child, parent, _ in REFERENCES for t in (child, parent)):
+        entries = [F.struct(F.lit(i).alias("reference"), F.col(key).alias("missing_id"),
+                            F.lit(table == child).alias("is_named"),
+                            (value[child] if table == child else F.lit(None).cast("double")).alias("value"))
+                   for i, (child, parent, key) in enumerate(REFERENCES) if table in (child, parent)]
+        ids.append(silver[table].select(F.inline(F.array(*entries))))
+    missing = (reduce(DataFrame.unionByName, ids).filter(~is_blank(F.col("missing_id")))
+               .groupBy("reference", "missing_id")
+               .agg(F.count(F.lit(1)).alias("child_rows"), money_total(F.col("value")).alias("value"),
+                    F.bool_and("is_named").alias("is_missing"))
+               .filter("is_missing"))
+
+    def name(part: int) -> Column:
+        return F.array(*[F.lit(reference[part]) for reference in REFERENCES])[F.col("reference")]
+
+    return missing.select(name(0).alias("child"), name(1).alias("parent"), "missing_id", "child_rows", "value")
 
 
 def daily_total_restatements(changes: DataFrame) -> DataFrame:

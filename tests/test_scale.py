@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quayside.functions.parsing import VERSION_FORMS, parse_version
+from quayside.operators.analysis import missing_references
 from quayside.operators.history import with_regions
 from quayside.operators.quality import contract_check, label_silver
 from quayside.sinks.tables import replace_partitions
@@ -66,3 +67,25 @@ def test_contract_check_collects_no_columns_per_row(spark):
     assert "collect_set" not in checked._jdf.queryExecution().optimizedPlan().toString()
     found, = checked.collect()
     assert (found["row_count"], found["columns"], found["passed"]) == (2, ["order_item_id"], False)
+
+
+def test_missing_references_read_each_table_once(spark):
+    def table(schema, *rows):
+        return spark.createDataFrame(rows, schema)
+
+    silver = {
+        "customers": table("customer_id string", ("C1",), ("C1",), (None,), (" ",)),
+        "restaurants": table("restaurant_id string", ("R1",)),
+        "delivery_partners": table("partner_id string"),
+        "orders": table("order_id string, customer_id string, restaurant_id string, partner_id string, amount double",
+                        ("O1", "C1", "R1", None, 1.0), ("O1", "c1", "R2", " ", 0.1), ("O2", "c1", "R2", "\t", 0.2),
+                        (None, "C1", "R2", "", None)),
+        "order_items": table("order_id string, restaurant_id string, quantity int, price double",
+                             ("O1", "R2", 2, 1.5), ("O3", "R1", None, 1.0), (None, None, 1, 1.0), (" ", "R2", 1, 1.0))}
+    missing = missing_references(silver)
+    assert sorted(map(tuple, missing.collect())) == [
+        ("order_items", "orders", "O3", 1, None), ("order_items", "restaurants", "R2", 2, 4.0),
+        ("orders", "customers", "c1", 2, 0.3), ("orders", "delivery_partners", "\t", 1, 0.2),
+        ("orders", "restaurants", "R2", 3, 0.3)]
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 5 and "Join" not in plan
