@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.operators.changes import OPERATION
 from quayside.operators.marts import orders_summary
 from quayside.plans.bronze import Warehouse, ingest_bronze, read_bronze
 from quayside.plans.silver import SilverRefine, current_snapshot
@@ -102,10 +101,9 @@ def run_order_silver_stream(spark: SparkSession, folder: str, wh: Warehouse,
         ingest_bronze(spark, wh, batch, spec, run_id, now, file_batch_ids=files)
         rows = (read_bronze(spark, wh, spec).filter(F.col(B_BATCH_ID).isin(ids))
                 .withColumn("_seq", F.regexp_extract(B_BATCH_ID, SEQ_PATTERN, 1)))
-        before = current_snapshot(spark, wh, spec, excluding=ids)
         SilverRefine(spark, wh, spec, settings, run_id, now).run(
             rows, seq_col="_seq", batches=[(re.search(SEQ_PATTERN, b)[1], b) for b in ids])
-        update_daily_totals(spark, wh, ids, epoch_id, before)
+        update_daily_totals(spark, wh, epoch_id)
 
     (file_stream(spark, folder, spec, files_per_trigger).writeStream.foreachBatch(process)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -116,14 +114,11 @@ def _totals_root(wh: Warehouse) -> str:
     return f"{wh.root}/gold/daily_order_totals"
 
 
-def daily_totals(spark: SparkSession, wh: Warehouse, below: str | None = None
-                 ) -> DataFrame | None:
-    """The newest version of the running totals (older than ``below`` when given)."""
+def daily_totals(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
+    """The newest version of the running totals."""
     versions = read_if_exists(spark, _totals_root(wh))
     if versions is None:
         return None
-    if below is not None:
-        versions = versions.filter(F.col("version").cast("long") < int(below))
     # One row per version: a small list read on the driver to pick the newest.
     top = versions.agg(F.max("version").alias("v")).collect()[0]["v"]
     if top is None:
@@ -131,28 +126,15 @@ def daily_totals(spark: SparkSession, wh: Warehouse, below: str | None = None
     return versions.filter(F.col("version").cast("long") == int(top)).drop("version")
 
 
-def update_daily_totals(spark: SparkSession, wh: Warehouse, batch_ids: list[str],
-                        epoch_id: int, before: DataFrame | None) -> None:
-    """Total anew the dates on which the micro-batch changed an order, or from which it moved
-    one; other dates keep their totals. The new version is written under the micro-batch
-    number, so a replayed micro-batch rewrites the same version. If the quality gate held all
-    of its files back, nothing changes."""
-    stage = read_if_exists(spark, f"{wh.root}/stage/{ORDERS.name}/classified")
-    after = current_snapshot(spark, wh, ORDERS)
-    if stage is None or after is None:
-        return
-    changed = (stage.filter(F.col(B_BATCH_ID).isin(batch_ids) & F.col(OPERATION).isin("INSERT", "UPDATE"))
-               .select("order_id").distinct())
-    dates = after.join(changed, "order_id", "left_semi").select("order_date")
-    if before is not None:
-        dates = dates.unionByName(before.join(changed, "order_id", "left_semi").select("order_date"))
-    dates = dates.distinct()
-    totals = orders_summary(after.join(dates, "order_date", "left_semi"))
-    version = f"{epoch_id:010d}"
-    prior = daily_totals(spark, wh, below=version)
-    if prior is not None:
-        totals = totals.unionByName(prior.join(dates, "order_date", "left_anti").select(*totals.columns))
-    publish(totals, f"{_totals_root(wh)}/version={version}")
+def update_daily_totals(spark: SparkSession, wh: Warehouse, epoch_id: int) -> None:
+    """Total the orders that silver holds after a micro-batch, in one pass over three of its
+    columns. Finding the changed dates first would read the table as well, and join it.
+
+    The new version is written under the micro-batch number, so a replayed micro-batch rewrites
+    the same version. While silver is empty, there is none."""
+    orders = current_snapshot(spark, wh, ORDERS)
+    if orders is not None:
+        publish(orders_summary(orders), f"{_totals_root(wh)}/version={epoch_id:010d}")
 
 
 def read_daily_totals(spark: SparkSession, wh: Warehouse) -> DataFrame:

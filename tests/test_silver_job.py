@@ -15,6 +15,7 @@ from quayside.session import new_work_dir
 from quayside.sinks import tables
 from quayside.sinks.buckets import BUCKET
 from quayside.specs import ORDERS, RESTAURANTS
+from quayside.streaming import feeds
 from quayside.streaming.feeds import feed_schema, read_daily_totals, run_order_silver_stream
 
 AS_OF = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
@@ -129,6 +130,30 @@ def test_stream_goes_on_when_the_gate_holds_all_files_back(spark, tmp_path):
     assert arrive(5, "12.5") == [(1, 12.5)]
 
 
+def test_daily_totals_of_a_stream_read_silver_once(spark, tmp_path, monkeypatch):
+    wh, plans = Warehouse(new_work_dir(spark, "test-totals")), []
+
+    def publish(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        tables.publish(df, path)
+
+    monkeypatch.setattr(feeds, "publish", publish)
+
+    def arrive(day, *orders):
+        rows = [(order, "C", date, amount, "SUCCESS", "PLACED", f"2026-03-0{day} 10:00:00", "R", None,
+                 f"f{day}", dt.date(2026, 3, day), AS_OF) for order, date, amount in orders]
+        spark.createDataFrame(rows, feed_schema(ORDERS)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        run_order_silver_stream(spark, f"{tmp_path}/in", wh, _settings(spark, 100, "orders"), f"{tmp_path}/stream", "RUN")
+        return {str(r.order_date): tuple(r)[1:] for r in read_daily_totals(spark, wh).collect()}
+
+    first = arrive(2, ("A", "2026-03-01", "0.1"), ("A", "2026-03-01", "0.1"), ("B", "2026-03-01", "0.2"),
+                   ("C", "2026-03-02", "5"), (None, "2026-03-02", "7"))
+    assert first == {"2026-03-01": (2, 0.3), "2026-03-02": (1, 5.0)}
+    # C leaves its date empty, and B is paid anew.
+    assert arrive(3, ("C", "2026-03-01", "1"), ("B", "2026-03-01", "0.4")) == {"2026-03-01": (3, 1.5)}
+    assert len(plans) == 2 and all(p.count("Relation") == 1 and "Join" not in p for p in plans)
+
+
 METRICS = ("run_id string, batch_id string, source_name string, bronze_rows_read long, processed_at timestamp,"
            "status string, processing_time_seconds double, last_completed_phase string")
 
